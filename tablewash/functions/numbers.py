@@ -22,20 +22,14 @@ DECIMAL_PATTERN = (
 
 def parse_long(c) -> Column:
     """The integer in ``c`` as BIGINT, or NULL when it is not a valid 64-bit integer."""
-    c = _col(c)
-    token = F.regexp_extract(c, INTEGER_PATTERN, 1)
-    return F.when(c.rlike(INTEGER_PATTERN), token.try_cast("bigint"))
+    return F.regexp_extract(_col(c), INTEGER_PATTERN, 1).try_cast("bigint")
 
 
 def parse_double(c) -> Column:
-    """The decimal number in ``c`` as DOUBLE, or NULL when it is not a number."""
-    c = _col(c)
-    token = F.regexp_extract(c, DECIMAL_PATTERN, 1)
-    low = F.lower(token)
-    value = (
-        F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-        .otherwise(token.try_cast("double"))
-    )
-    return F.when(c.rlike(DECIMAL_PATTERN), value)
+    """The decimal number in ``c`` as DOUBLE, or NULL when it is not a number.
+
+    Spark's cast already reads nan / inf / infinity in any case with an
+    optional sign, except a signed NaN, whose sign is dropped first.
+    """
+    token = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
+    return F.regexp_replace(token, r"^[+-](?=(?i:nan)$)", "").try_cast("double")

@@ -180,3 +180,136 @@ def export_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "export_people_csv")
     tables.export_csv(people, folder)
     return tables.read_exported_csv(spark, folder, PERSON_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return for the
+# shipped rule table, used by the tests.  The whitespace class is the same set
+# as tablewash.functions.text.WS; {trim}/{collapse} expand below.
+_WS_RE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace(coalesce({x}, ''), '^{_WS_RE}+|{_WS_RE}+$', '', 'g')"
+
+
+def _collapse_sql(x: str) -> str:
+    return f"regexp_replace(regexp_replace(coalesce({x}, ''), '{_WS_RE}+', ' ', 'g'), '^ | $', '', 'g')"
+
+
+def cleansed_sql(source: str) -> str:
+    """The shipped rule chains applied to ``source`` (DuckDB), with a ``rejected`` flag."""
+    return f"""
+WITH steps AS (
+  SELECT ID, FirstName, LastName, Address,
+         {_trim_sql('FirstName')} AS fn,
+         {_trim_sql(_trim_sql('LastName'))} AS ln,
+         coalesce(contains(Address, '42'), false) AS rej42,
+         {_collapse_sql(_trim_sql('Address'))} AS addr
+  FROM {source})
+SELECT *, rej42 OR coalesce(contains(addr, 'PO Box'), false) AS rejected FROM steps
+"""
+
+PERSON_CLEANSE_ACCEPTED_SQL = f"""
+SELECT ID, fn AS FirstName, ln AS LastName, addr AS Address
+FROM ({cleansed_sql('people')}) WHERE NOT rejected
+"""
+
+PERSON_CLEANSE_QUARANTINED_SQL = f"""
+SELECT ID, FirstName, LastName, Address FROM ({cleansed_sql('people')}) WHERE rejected
+"""
+
+PERSON_CLEANSE_CONFIG_JSON_SQL = f"""
+SELECT ID, {_trim_sql('FirstName')} AS FirstName, {_trim_sql('LastName')} AS LastName,
+       {_collapse_sql(_trim_sql('Address'))} AS Address
+FROM people WHERE NOT coalesce(contains(Address, '42'), false)
+"""
+
+RESOLVE_RULE_TABLE_SQL = r"""
+WITH picked AS (
+  SELECT ColName, "Order", max(FuncName) AS FuncName FROM cleansing_rules GROUP BY ColName, "Order")
+SELECT ColName, "Order", FuncName,
+       trim(CASE WHEN strpos(FuncName, ':') > 0 THEN split_part(FuncName, ':', 1) ELSE FuncName END) AS rule,
+       CASE WHEN strpos(FuncName, ':') > 0 THEN trim(substr(FuncName, strpos(FuncName, ':') + 1)) END AS arg,
+       row_number() OVER (PARTITION BY ColName ORDER BY "Order") AS position
+FROM picked
+"""
+
+VALIDATE_RULE_TABLE_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT ColName, "Order", FuncName,
+         trim(CASE WHEN strpos(FuncName, ':') > 0 THEN split_part(FuncName, ':', 1) ELSE FuncName END) AS rule,
+         CASE WHEN strpos(FuncName, ':') > 0 THEN trim(substr(FuncName, strpos(FuncName, ':') + 1)) END AS arg
+  FROM cleansing_rules),
+p AS (
+  SELECT ColName, "Order", FuncName,
+    CASE WHEN ColName NOT IN ('ID', 'FirstName', 'LastName', 'Address') THEN 'unknown_column'
+         WHEN ColName = 'ID' THEN 'not_text_column'
+         WHEN rule NOT IN ('trim_whitespaces', 'remove_extra_whitespaces', 'skip_row_with_value') THEN 'unknown_rule'
+         WHEN rule = 'skip_row_with_value' AND coalesce(arg, '') = '' THEN 'bad_argument'
+         WHEN rule <> 'skip_row_with_value' AND coalesce(arg, '') <> '' THEN 'bad_argument'
+    END AS problem
+  FROM r)
+SELECT ColName, "Order", FuncName, problem IS NULL AS valid, problem FROM p
+"""
+
+TRIM_PERSON_FIELDS_SQL = f"""
+SELECT ID, {_trim_sql('FirstName')} AS FirstName, {_trim_sql('LastName')} AS LastName,
+       {_trim_sql('Address')} AS Address FROM people
+"""
+
+COLLAPSE_PERSON_FIELDS_SQL = f"""
+SELECT ID, {_collapse_sql('FirstName')} AS FirstName, {_collapse_sql('LastName')} AS LastName,
+       {_collapse_sql('Address')} AS Address FROM people
+"""
+
+DROP_PEOPLE_CONTAINING_SQL = """
+SELECT * FROM people WHERE Address IS NULL OR NOT contains(Address, '42')
+"""
+
+FLAG_PEOPLE_CONTAINING_SQL = """
+SELECT ID, FirstName, LastName,
+       CASE WHEN contains(Address, '42') THEN 'FILTERED' ELSE Address END AS Address FROM people
+"""
+
+PERSON_DUPLICATE_IDS_SQL = """
+SELECT ID, count(*) AS rows,
+       count(DISTINCT (FirstName, LastName, Address)) AS distinct_rows
+FROM people GROUP BY ID HAVING count(*) > 1
+"""
+
+RULE_IMPACT_REPORT_SQL = f"""
+WITH s AS (
+  SELECT FirstName, LastName, Address,
+         coalesce(contains(Address, '42'), false) AS a1,
+         {_trim_sql('Address')} AS a2,
+         {_collapse_sql(_trim_sql('Address'))} AS a10,
+         {_trim_sql('FirstName')} AS f1,
+         {_trim_sql('LastName')} AS l1,
+         {_trim_sql(_trim_sql('LastName'))} AS l2
+  FROM people)
+SELECT 'Address' AS ColName, 1 AS "Order", 'skip_row_with_value: 42' AS FuncName,
+       count(*) AS rows_seen, 0 AS rows_changed, count(*) FILTER (WHERE a1) AS rows_rejected FROM s
+UNION ALL
+SELECT 'Address', 2, 'trim_whitespaces', count(*) FILTER (WHERE NOT a1),
+       count(*) FILTER (WHERE NOT a1 AND Address IS DISTINCT FROM a2), 0 FROM s
+UNION ALL
+SELECT 'Address', 10, 'remove_extra_whitespaces', count(*) FILTER (WHERE NOT a1),
+       count(*) FILTER (WHERE NOT a1 AND a2 IS DISTINCT FROM a10), 0 FROM s
+UNION ALL
+SELECT 'Address', 20, 'skip_row_with_value:PO Box', count(*) FILTER (WHERE NOT a1), 0,
+       count(*) FILTER (WHERE NOT a1 AND contains(a10, 'PO Box')) FROM s
+UNION ALL
+SELECT 'FirstName', 1, 'trim_whitespaces', count(*),
+       count(*) FILTER (WHERE FirstName IS DISTINCT FROM f1), 0 FROM s
+UNION ALL
+SELECT 'LastName', 1, 'trim_whitespaces', count(*),
+       count(*) FILTER (WHERE LastName IS DISTINCT FROM l1), 0 FROM s
+UNION ALL
+SELECT 'LastName', 2, 'trim_whitespaces', count(*),
+       count(*) FILTER (WHERE l1 IS DISTINCT FROM l2), 0 FROM s
+"""
+
+# Writers return exactly the rows they were given.
+PEOPLE_AS_READ_SQL = "SELECT ID, FirstName, LastName, Address FROM people"
+PEOPLE_TWICE_SQL = "SELECT ID, FirstName, LastName, Address FROM people UNION ALL SELECT ID, FirstName, LastName, Address FROM people"
+PEOPLE_WITH_NULL_UUID_SQL = "SELECT ID, FirstName, LastName, Address, CAST(NULL AS VARCHAR) AS UUID FROM people"

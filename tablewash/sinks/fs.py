@@ -40,3 +40,28 @@ def parent_and_name(path: str) -> tuple[str, str]:
     trimmed = path.rstrip("/")
     cut = trimmed.rfind("/")
     return trimmed[:cut], trimmed[cut + 1:]
+
+
+def list_data_files(folder: str) -> list[str]:
+    """Files directly in ``folder`` whose names do not start with '.' or '_'."""
+    filesystem, p = _resolve(folder)
+    infos = filesystem.get_file_info(pafs.FileSelector(p, allow_not_found=True))
+    return [
+        i.path
+        for i in infos
+        if i.type == pafs.FileType.File and not i.base_name.startswith((".", "_"))
+    ]
+
+
+def make_dirs(folder: str) -> None:
+    filesystem, p = _resolve(folder)
+    filesystem.create_dir(p, recursive=True)
+
+
+def move_files_into(src_folder: str, dst_folder: str) -> None:
+    """Move the data files of ``src_folder`` into ``dst_folder`` (created if missing)."""
+    filesystem, _ = _resolve(src_folder)
+    _, d = _resolve(dst_folder)
+    filesystem.create_dir(d, recursive=True)
+    for path in list_data_files(src_folder):
+        filesystem.move(path, d.rstrip("/") + "/" + path.rsplit("/", 1)[1])

@@ -108,37 +108,78 @@ def write_target_schema(df: DataFrame, path: str) -> None:
     write_truncate(conform(df, schema, ignore_case=True), path)
 
 
+class StagedSides:
+    """Rows written once, partitioned by a side column, into a hidden staging folder.
+
+    Each side can then be counted cheaply, installed as a table (replacing
+    it), appended to a table, or discarded, without another pass over the
+    input.  Use as a context manager so the staging folder is always removed.
+    """
+
+    def __init__(self, df: DataFrame, side_column: str, near: str, schema=None):
+        self.spark = df.sparkSession
+        self.side_column = side_column
+        if schema is not None:
+            body = conform_columns(df, parse_schema(schema), exclude=(side_column,))
+            df = df.select(*body, qcol(side_column))
+        self.value_schema = df.drop(side_column).schema
+        self.stage = _staging_path(near, "sides")
+        try:
+            df.write.mode("errorifexists").partitionBy(side_column).parquet(self.stage)
+        except BaseException:
+            fs.delete_tree(self.stage)
+            raise
+
+    def __enter__(self) -> StagedSides:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.discard()
+
+    def part(self, side: str) -> str:
+        return f"{self.stage}/{self.side_column}={side}"
+
+    def has(self, side: str) -> bool:
+        return fs.exists(self.part(side))
+
+    def read(self, side: str) -> DataFrame:
+        if self.has(side):
+            return self.spark.read.schema(self.value_schema).parquet(self.part(side))
+        return self.spark.createDataFrame([], self.value_schema)
+
+    def count(self, side: str) -> int:
+        return self.read(side).count() if self.has(side) else 0
+
+    def install(self, side: str, target: str) -> None:
+        """Replace ``target`` with this side (an empty table when the side has no rows)."""
+        def produce(dest):
+            if self.has(side):
+                fs.move(self.part(side), dest)
+            else:
+                self.spark.createDataFrame([], self.value_schema).write.parquet(dest)
+
+        replace_folder(target, produce)
+
+    def append_to(self, side: str, target: str) -> None:
+        """Add this side's files to ``target`` (created if missing)."""
+        if self.has(side):
+            fs.move_files_into(self.part(side), target)
+        elif not fs.exists(target):
+            self.spark.createDataFrame([], self.value_schema).write.parquet(target)
+
+    def discard(self) -> None:
+        fs.delete_tree(self.stage)
+
+
 def write_sides(df: DataFrame, side_column: str, targets: dict[str, str], schema=None) -> None:
     """Write each side of ``df`` to its own table in one pass, replacing each.
 
     ``df`` carries a ``side_column`` whose values are the keys of ``targets``.
-    The rows are written once, partitioned by side, into a staging folder;
-    then each side's folder is swapped in at its target.  A side with no rows
-    yields an empty table with the same schema.
+    A side with no rows yields an empty table with the same schema.
     """
-    spark = df.sparkSession
-    if schema is not None:
-        body = conform_columns(df, parse_schema(schema), exclude=(side_column,))
-        staged = df.select(*body, qcol(side_column))
-    else:
-        staged = df
-    value_schema = staged.drop(side_column).schema
-    stage = _staging_path(list(targets.values())[0], "sides")
-    try:
-        staged.write.mode("errorifexists").partitionBy(side_column).parquet(stage)
-        empty = spark.createDataFrame([], value_schema)
+    with StagedSides(df, side_column, list(targets.values())[0], schema) as staged:
         for side, target in targets.items():
-            part = f"{stage}/{side_column}={side}"
-
-            def produce(dest, part=part):
-                if fs.exists(part):
-                    fs.move(part, dest)
-                else:
-                    empty.write.mode("errorifexists").parquet(dest)
-
-            replace_folder(target, produce)
-    finally:
-        fs.delete_tree(stage)
+            staged.install(side, target)
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
@@ -167,10 +208,17 @@ def export_csv(df: DataFrame, folder: str) -> None:
     replace_folder(folder, produce)
 
 
+# On reading, an unquoted empty field is reported by the CSV parser as this
+# text, and a quoted empty field as '', so NULL and '' stay apart.
+_UNQUOTED_EMPTY = "\u0000\u0001null\u0001\u0000"
+
+
 def read_exported_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Read back a folder written by :func:`export_csv` with the same dialect."""
     return (
         spark.read.schema(parse_schema(schema))
+        .option("nullValue", _UNQUOTED_EMPTY)
+        .option("emptyValue", "")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -193,6 +241,7 @@ __all__ = [
     "write_append",
     "write_if_empty",
     "write_sides",
+    "StagedSides",
     "write_target_schema",
     "write_truncate",
 ]
