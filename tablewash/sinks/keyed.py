@@ -35,7 +35,14 @@ class KeyedTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop(BUCKET)
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def read_buckets(self, spark: SparkSession, touched: list[int]) -> DataFrame:
+        return spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+
+    def replace_buckets(self, rows: DataFrame, touched: list[int]) -> None:
+        """Replace the given buckets with ``rows`` (which must cover exactly those buckets)."""
+        self._install(rows.withColumn(BUCKET, self.bucket_of()), touched)
+
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Merge ``rows`` into the table.
 
         ``merge`` receives the union of existing and new rows of the touched
@@ -45,13 +52,17 @@ class KeyedTable:
         new = rows.withColumn(BUCKET, self.bucket_of())
         touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
         if not touched:
-            return
+            return touched
         if fs.exists(self.path):
             old = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
             combined = old.unionByName(new.select(*old.columns))
         else:
             combined = new
         merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
+        self._install(merged, touched)
+        return touched
+
+    def _install(self, merged: DataFrame, touched: list[int]) -> None:
         stage = _staging_path(self.path, "upsert")
         try:
             merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(stage)
@@ -61,6 +72,9 @@ class KeyedTable:
                 dest = f"{self.path}/{BUCKET}={b}"
                 if fs.exists(part):
                     replace_folder(dest, lambda d, part=part: fs.move(part, d))
+                elif fs.exists(dest):
+                    empty = merged.sparkSession.createDataFrame([], merged.drop(BUCKET).schema)
+                    replace_folder(dest, lambda d: empty.write.parquet(d))
         finally:
             fs.delete_tree(stage)
 

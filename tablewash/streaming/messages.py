@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewash.operators import cleansing as C
 from tablewash.operators import records as R
-from tablewash.sinks import batches, fs
+from tablewash.sinks import batches
 from tablewash.sinks.keyed import KeyedTable, latest_per_key
 from tablewash.sinks.tables import write_truncate
 
@@ -69,17 +69,8 @@ def dedup(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None
     parsed = parse_messages(stream).select("message_id", "publish_time", *PERSON_FIELDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["message_id"]).withColumn("publish_date", F.to_date("publish_time"))
-        if fs.exists(target):
-            dates = [r[0] for r in fresh.select("publish_date").distinct().collect()]
-            seen = (
-                spark.read.parquet(target)
-                .filter(F.col("publish_date").isin(dates))
-                .select("publish_date", "message_id")
-            )
-            fresh = fresh.join(seen, ["publish_date", "message_id"], "left_anti")
-        fresh.write.mode("append").partitionBy("publish_date").parquet(target)
+        dated = batch.withColumn("publish_date", F.to_date("publish_time"))
+        batches.append_unseen(dated, target, ["message_id"], "publish_date")
 
     return _start(parsed.writeStream.foreachBatch(write), None, checkpoint, trigger)
 
