@@ -17,7 +17,7 @@ from tablewash.functions.text import _col
 # or an unquoted run without commas.  Possessive quantifiers keep the Java
 # regex engine from recursing once per character on long fields.
 _CSV_FIELD = r'(?<=^|,)(?:"(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+_QUOTED = r'^"(?:[^"]++|"")*+"$'
 
 
 def split_plain(c) -> Column:
