@@ -313,3 +313,29 @@ SELECT 'LastName', 2, 'trim_whitespaces', count(*),
 PEOPLE_AS_READ_SQL = "SELECT ID, FirstName, LastName, Address FROM people"
 PEOPLE_TWICE_SQL = "SELECT ID, FirstName, LastName, Address FROM people UNION ALL SELECT ID, FirstName, LastName, Address FROM people"
 PEOPLE_WITH_NULL_UUID_SQL = "SELECT ID, FirstName, LastName, Address, CAST(NULL AS VARCHAR) AS UUID FROM people"
+
+
+# Rules added on top of the rule table by the custom-rule job.
+CUSTOM_RULE_ROWS = [
+    ("FirstName", 50, "strip_accents"),
+    ("LastName", 50, "title_case"),
+    ("FirstName", 60, "skip_row_shorter_than: 2"),
+    ("Address", 60, "skip_row_matching: ^[^0-9]"),
+]
+
+
+def custom_rule_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleanse people with the rule table extended by user-registered rules.
+
+    ``strip_accents`` (a Python rule), ``title_case``, ``skip_row_shorter_than``
+    and ``skip_row_matching`` are registered on a copy of the default
+    vocabulary and used from rule rows like the built-in ones.
+    """
+    from tablewash.functions.custom_rules import extended_rules
+
+    people = read_table(spark, data_dir, "people")
+    extra = spark.createDataFrame(CUSTOM_RULE_ROWS, "ColName STRING, Order BIGINT, FuncName STRING")
+    rules = read_table(spark, data_dir, "cleansing_rules").unionByName(extra)
+    out = new_folder(spark, "custom_rule_cleanse")
+    cleanse_to_tables(people, rules, f"{out}/accepted", f"{out}/quarantined", registry=extended_rules(), schema=PERSON_SCHEMA)
+    return spark.read.parquet(f"{out}/accepted")

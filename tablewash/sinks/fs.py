@@ -11,7 +11,9 @@ from pyarrow import fs as pafs
 
 
 def _resolve(path: str):
-    if "://" not in path and not path.startswith("file:"):
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
         return pafs.LocalFileSystem(), path
     return pafs.FileSystem.from_uri(path)
 
