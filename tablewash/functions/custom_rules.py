@@ -19,11 +19,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewash.functions.rules import DEFAULT_RULES, RuleRegistry
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _strip_accents(values: pd.Series) -> pd.Series:
     def one(v):
         if v is None:

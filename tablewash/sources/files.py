@@ -26,6 +26,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewash.functions.delimited import split_csv, unquote_csv
 
@@ -128,7 +129,7 @@ def expand_manifest(manifest: DataFrame, files: DataFrame, partitions: int | Non
     return matched.repartition(partitions, "file_name") if partitions else matched.repartition("file_name")
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _inflate(names: pd.Series, contents: pd.Series) -> pd.Series:
     """gzip-decompress the contents of ``.gz`` files (Arrow batches)."""
     def one(name, data):
