@@ -196,19 +196,54 @@ def _collapse_sql(x: str) -> str:
     return f"regexp_replace(regexp_replace(coalesce({x}, ''), '{_WS_RE}+', ' ', 'g'), '^ | $', '', 'g')"
 
 
+def _rule_chain_sql(source: str) -> str:
+    """Every resolved rule of ``cleansing_rules`` run over the text columns of
+    ``source`` (DuckDB): one row per (row, column, position) with the value
+    after that rule, whether the row is rejected so far, and per-step flags."""
+    return f"""
+WITH RECURSIVE
+picked AS (SELECT ColName, "Order", max(FuncName) AS FuncName FROM cleansing_rules GROUP BY ALL),
+r AS (
+  SELECT ColName, "Order", FuncName, row_number() OVER (PARTITION BY ColName ORDER BY "Order") AS pos,
+         regexp_replace(CASE WHEN strpos(FuncName, ':') > 0 THEN split_part(FuncName, ':', 1) ELSE FuncName END,
+                        '^{_WS_RE}+|{_WS_RE}+$', '', 'g') AS rule,
+         CASE WHEN strpos(FuncName, ':') > 0
+              THEN regexp_replace(substr(FuncName, strpos(FuncName, ':') + 1), '^{_WS_RE}+|{_WS_RE}+$', '', 'g') END AS arg
+  FROM picked),
+src AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM {source}),
+cells AS (
+  SELECT rid, 'FirstName' AS col, FirstName AS v FROM src UNION ALL
+  SELECT rid, 'LastName', LastName FROM src UNION ALL
+  SELECT rid, 'Address', Address FROM src),
+chain(rid, col, pos, v, rej, seen, changed, hit) AS (
+  SELECT rid, col, 0::BIGINT, v, false, false, false, false FROM cells
+  UNION ALL
+  SELECT c.rid, c.col, c.pos + 1,
+         CASE r.rule WHEN 'trim_whitespaces' THEN {_trim_sql('c.v')}
+                     WHEN 'remove_extra_whitespaces' THEN {_collapse_sql('c.v')} ELSE c.v END,
+         c.rej OR (r.rule = 'skip_row_with_value' AND coalesce(contains(c.v, r.arg), false)),
+         NOT c.rej,
+         NOT c.rej AND r.rule <> 'skip_row_with_value' AND c.v IS DISTINCT FROM
+           (CASE r.rule WHEN 'trim_whitespaces' THEN {_trim_sql('c.v')} ELSE {_collapse_sql('c.v')} END),
+         NOT c.rej AND r.rule = 'skip_row_with_value' AND coalesce(contains(c.v, r.arg), false)
+  FROM chain c JOIN r ON r.ColName = c.col AND r.pos = c.pos + 1)
+"""
+
+
 def cleansed_sql(source: str) -> str:
-    """The shipped rule chains applied to ``source`` (DuckDB), with a ``rejected`` flag."""
+    """``source`` with cleaned columns fn/ln/addr and a ``rejected`` flag (DuckDB)."""
     return f"""
-WITH steps AS (
-  SELECT ID, FirstName, LastName, Address,
-         {_trim_sql('FirstName')} AS fn,
-         {_trim_sql(_trim_sql('LastName'))} AS ln,
-         coalesce(contains(Address, '42'), false) AS rej42,
-         {_collapse_sql(_trim_sql('Address'))} AS addr
-  FROM {source})
-SELECT *, rej42 OR coalesce(contains(addr, 'PO Box'), false) AS rejected FROM steps
+{_rule_chain_sql(source)},
+last AS (SELECT rid, col, arg_max(v, pos) AS v, bool_or(rej) AS rej FROM chain GROUP BY rid, col),
+wide AS (
+  SELECT rid, bool_or(rej) AS rejected,
+         max(v) FILTER (WHERE col = 'FirstName') AS fn, max(v) FILTER (WHERE col = 'LastName') AS ln,
+         max(v) FILTER (WHERE col = 'Address') AS addr
+  FROM last GROUP BY rid)
+SELECT s.*, w.fn, w.ln, w.addr, w.rejected FROM src s JOIN wide w USING (rid)
 """
 
+
 PERSON_CLEANSE_ACCEPTED_SQL = f"""
 SELECT ID, fn AS FirstName, ln AS LastName, addr AS Address
 FROM ({cleansed_sql('people')}) WHERE NOT rejected
@@ -278,35 +313,12 @@ FROM people GROUP BY ID HAVING count(*) > 1
 """
 
 RULE_IMPACT_REPORT_SQL = f"""
-WITH s AS (
-  SELECT FirstName, LastName, Address,
-         coalesce(contains(Address, '42'), false) AS a1,
-         {_trim_sql('Address')} AS a2,
-         {_collapse_sql(_trim_sql('Address'))} AS a10,
-         {_trim_sql('FirstName')} AS f1,
-         {_trim_sql('LastName')} AS l1,
-         {_trim_sql(_trim_sql('LastName'))} AS l2
-  FROM people)
-SELECT 'Address' AS ColName, 1 AS "Order", 'skip_row_with_value: 42' AS FuncName,
-       count(*) AS rows_seen, 0 AS rows_changed, count(*) FILTER (WHERE a1) AS rows_rejected FROM s
-UNION ALL
-SELECT 'Address', 2, 'trim_whitespaces', count(*) FILTER (WHERE NOT a1),
-       count(*) FILTER (WHERE NOT a1 AND Address IS DISTINCT FROM a2), 0 FROM s
-UNION ALL
-SELECT 'Address', 10, 'remove_extra_whitespaces', count(*) FILTER (WHERE NOT a1),
-       count(*) FILTER (WHERE NOT a1 AND a2 IS DISTINCT FROM a10), 0 FROM s
-UNION ALL
-SELECT 'Address', 20, 'skip_row_with_value:PO Box', count(*) FILTER (WHERE NOT a1), 0,
-       count(*) FILTER (WHERE NOT a1 AND contains(a10, 'PO Box')) FROM s
-UNION ALL
-SELECT 'FirstName', 1, 'trim_whitespaces', count(*),
-       count(*) FILTER (WHERE FirstName IS DISTINCT FROM f1), 0 FROM s
-UNION ALL
-SELECT 'LastName', 1, 'trim_whitespaces', count(*),
-       count(*) FILTER (WHERE LastName IS DISTINCT FROM l1), 0 FROM s
-UNION ALL
-SELECT 'LastName', 2, 'trim_whitespaces', count(*),
-       count(*) FILTER (WHERE l1 IS DISTINCT FROM l2), 0 FROM s
+{_rule_chain_sql('people')}
+SELECT r.ColName, r."Order", r.FuncName,
+       count(*) FILTER (WHERE c.seen) AS rows_seen, count(*) FILTER (WHERE c.changed) AS rows_changed,
+       count(*) FILTER (WHERE c.hit) AS rows_rejected
+FROM chain c JOIN r ON r.ColName = c.col AND r.pos = c.pos
+WHERE c.pos > 0 GROUP BY ALL
 """
 
 # Writers return exactly the rows they were given.
