@@ -351,3 +351,17 @@ def custom_rule_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "custom_rule_cleanse")
     cleanse_to_tables(people, rules, f"{out}/accepted", f"{out}/quarantined", registry=extended_rules(), schema=PERSON_SCHEMA)
     return spark.read.parquet(f"{out}/accepted")
+
+
+def collapse_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitespace rules on long free text: trim and collapse ``documents.text``.
+
+    The same rule chain machinery as the person jobs, applied to documents of
+    up to tens of thousands of words; every document is kept.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    chains = C.chains_from_config({"text": ["trim_whitespaces", "remove_extra_whitespaces"]}, docs.schema)
+    return C.cleanse_accepted(docs, chains)
+
+
+COLLAPSE_DOCUMENT_TEXT_SQL = f"SELECT doc_id, {_collapse_sql('text')} AS text FROM documents"
