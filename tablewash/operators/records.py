@@ -13,7 +13,7 @@ Three parsers share one record layout (a list of ``(name, kind)`` with kind
 * lenient: a message is kept only if its first field is an integer; missing
   fields are NULL and extras ignored.
 * csv: RFC 4180 quoting, exactly as many fields as the layout, an empty field
-  loads as NULL.
+  loads as NULL; decimals may not be infinite.
 
 Everything is column expressions: no Python runs on the executors, and the
 only shuffle is the small per-file verdict used to refuse whole files.
@@ -123,7 +123,7 @@ def with_file_verdict(parsed: DataFrame) -> DataFrame:
 
 def accepted_files(parsed: DataFrame) -> DataFrame:
     """Parsed lines of files whose every line is ok."""
-    bad_files = parsed.filter(~F.col("ok")).select("file_name")
+    bad_files = parsed.filter(~F.col("ok")).select("file_name").distinct()
     return parsed.join(bad_files, "file_name", "left_anti")
 
 
@@ -166,8 +166,10 @@ def parse_csv_exact(lines: DataFrame, layout: Layout) -> DataFrame:
         F.transform(unquote_csv(F.col("__raw")), lambda x: F.nullif(x, F.lit(""))).alias("__parts"),
     )
     typed = _typed_step(fields, layout, "__parts", passthrough + ["__well", "__n"])
+    # Bulk CSV numbers allow exponent form and NaN, but not infinities.
     checks = [F.col("__well"), F.col("__n") == len(layout)] + [
-        F.get(F.col("__parts"), i).isNull() | F.col(f"__t{i}").isNotNull()
+        F.get(F.col("__parts"), i).isNull()
+        | (F.col(f"__t{i}").isNotNull() & ((F.abs(F.col(f"__t{i}")) != F.lit(float("inf"))) if k == "double" else F.lit(True)))
         for i, (_, k) in enumerate(layout)
         if k != "string"
     ]

@@ -53,7 +53,10 @@ def replace_folder(path: str, produce: Callable[[str], None]) -> None:
     """Run ``produce(stage)`` to fill a staging folder, then swap it in at ``path``.
 
     If ``produce`` fails, the staging folder (made here) is removed and the
-    existing folder is untouched.
+    existing folder is untouched.  The replaced folder is kept as a hidden
+    sibling (``.<name>.replaced-<id>``), invisible to Spark readers, so the
+    previous rows can be recovered; removing old versions is left to the
+    owner's retention policy.
     """
     stage = _staging_path(path, "staging")
     try:
@@ -71,8 +74,6 @@ def replace_folder(path: str, produce: Callable[[str], None]) -> None:
         if old is not None:
             fs.move(old, path)
         raise
-    if old is not None:
-        fs.delete_tree(old)
 
 
 def write_append(df: DataFrame, path: str, schema=None) -> None:

@@ -144,12 +144,16 @@ def _inflate(names: pd.Series, contents: pd.Series) -> pd.Series:
 
 
 def decompressed(files: DataFrame) -> DataFrame:
-    """File table with ``content`` inflated by extension and ``compressed`` flagged."""
-    return files.select(
-        "file_name",
-        _inflate(F.col("file_name"), F.col("content")).alias("content"),
-        F.lower("file_name").endswith(".gz").alias("compressed"),
+    """File table with ``content`` inflated by extension and ``compressed`` flagged.
+
+    Only ``.gz`` files pass through Python; the others stay in the JVM.
+    """
+    gz = F.lower("file_name").endswith(".gz")
+    packed = files.filter(gz).select(
+        "file_name", _inflate(F.col("file_name"), F.col("content")).alias("content"), F.lit(True).alias("compressed")
     )
+    plain = files.filter(~gz).select("file_name", "content", F.lit(False).alias("compressed"))
+    return plain.unionByName(packed)
 
 
 def _text(content: Column) -> Column:

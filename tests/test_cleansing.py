@@ -8,6 +8,7 @@ from tablewash.operators import cleansing as C
 PERSON = "ID BIGINT, FirstName STRING, LastName STRING, Address STRING"
 RULES = "ColName STRING, Order BIGINT, FuncName STRING"
 
+# Person rows and rules below are made up for the tests.
 SHUFFLED_RULES = [
     ("Address", 10, "remove_extra_whitespaces"),
     ("FirstName", 1, "trim_whitespaces"),

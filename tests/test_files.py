@@ -4,6 +4,7 @@ import pytest
 
 from tablewash.sources import files as FS
 
+# File contents made up for the tests, including a broken-line CSV field.
 FILES = {
     "in/a.csv": b'ID,LAST_NAME,FIRST_NAME,ADDR,PHONE\n1,Lee,Ann,"5 Oak, Apt 2",555\n2,"O""Neil",,"l1\nl2",556\n',
     "in/b.csv": b"FIRST_NAME,ID,LAST_NAME\r\nCy,3,Ng\r\n",

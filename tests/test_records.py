@@ -9,6 +9,7 @@ from tablewash.plans.lines import BudgetExceeded, bulk_load_csv
 from tablewash.sinks import tables
 from tablewash.sinks.schema import SchemaError, parse_schema
 
+# Lines made up for the tests, several deliberately malformed.
 LINE_CASES = json.loads(
     r'''[["1,Ann,Lee,1 Main", [1, "Ann", "Lee", "1 Main"], [1, "Ann", "Lee", "1 Main"]],
  [" +02 , Bo ,,", [2, " Bo ", "", ""], [2, " Bo ", "", ""]],
