@@ -39,9 +39,14 @@ def trim_ws(c) -> Column:
 
 
 def collapse_ws(c) -> Column:
-    """Turn every whitespace run into one space and strip the ends; NULL becomes ''."""
-    spaced = F.regexp_replace(F.coalesce(_col(c), F.lit("")), F.lit(WS + "+"), F.lit(" "))
-    return F.btrim(spaced, F.lit(" "))
+    """Turn every whitespace run into one space and strip the ends; NULL becomes ''.
+
+    Every whitespace character is first mapped to U+0020 with a character
+    translation, then the value's words are joined by single spaces; this
+    avoids a Unicode regular expression per value.
+    """
+    spaced = F.translate(F.coalesce(_col(c), F.lit("")), WS_CHARS, " " * len(WS_CHARS))
+    return F.array_join(F.filter(F.split(spaced, " ", -1), lambda w: w != ""), " ")
 
 
 def contains_literal(c, needle: str) -> Column:

@@ -29,66 +29,87 @@ def text_lines_skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.data_lines(read_table(spark, data_dir, "person_lines")).select("value")
 
 
-def validate_lines_job(lines: DataFrame, layout: R.Layout, quarantine: str) -> DataFrame:
-    """Per-line and per-file validity; bad lines are appended to ``quarantine``."""
-    parsed = R.parse_strict(lines, layout)
-    tables.write_append(parsed.filter(~F.col("ok")).select("file_name", "line_no", "value"), quarantine)
-    return R.with_file_verdict(parsed)
+def validate_lines_job(lines: DataFrame, layout: R.Layout, report: str, quarantine: str, extra=()) -> DataFrame:
+    """Write per-line and per-file validity to ``report`` and bad lines to ``quarantine``.
+
+    Lines are parsed once into a staged table; the bad-file verdict and both
+    outputs are read from it.
+    """
+    with tables.StagedTable(R.parse_strict(lines, layout), report) as parsed:
+        tables.write_append(parsed.filter(~F.col("ok")).select("file_name", "line_no", "value"), quarantine)
+        checked = R.with_file_verdict(parsed)
+        tables.write_truncate(checked.select(*checked.columns, *extra), report)
+    return lines.sparkSession.read.parquet(report)
 
 
 def person_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_folder(spark, "person_line_validation")
     lines = read_table(spark, data_dir, "person_lines")
-    checked = validate_lines_job(lines, R.PERSON_LAYOUT, new_folder(spark, "person_line_quarantine"))
+    checked = validate_lines_job(lines, R.PERSON_LAYOUT, f"{out}/report", f"{out}/quarantine")
     return checked.select("file_name", "line_no", "ok", "file_ok", "ID", "FirstName", "LastName", "Address")
 
 
 def avocado_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_folder(spark, "avocado_line_validation")
     lines = read_table(spark, data_dir, "avocado_lines")
-    checked = validate_lines_job(lines, R.SALES_LAYOUT, new_folder(spark, "avocado_line_quarantine"))
-    return checked.select(
-        "file_name",
-        "line_no",
-        F.size(split_plain(F.col("value"))).cast("bigint").alias("fields"),
-        "ok",
-        "file_ok",
-    )
+    fields = F.size(split_plain(F.col("value"))).cast("bigint").alias("fields")
+    checked = validate_lines_job(lines, R.SALES_LAYOUT, f"{out}/report", f"{out}/quarantine", extra=(fields,))
+    return checked.select("file_name", "line_no", "fields", "ok", "file_ok")
 
 
-def strict_load(lines: DataFrame, layout: R.Layout, refused_report: str | None = None) -> DataFrame:
-    """Typed rows of every file without a bad line; refused files go to the report."""
-    parsed = R.parse_strict(lines, layout)
-    if refused_report is not None:
-        tables.write_truncate(R.refused_files(parsed), refused_report)
-    return R.accepted_files(parsed).select(*[n for n, _ in layout])
+def strict_load(
+    lines: DataFrame, layout: R.Layout, write_rows, refused_report: str | None = None, near: str | None = None
+) -> None:
+    """Parse once, refuse files with a bad line, and hand the typed rows of
+    the other files to ``write_rows``; refused files go to the report."""
+    with tables.StagedTable(R.parse_strict(lines, layout), near or refused_report) as parsed:
+        if refused_report is not None:
+            tables.write_truncate(R.refused_files(parsed), refused_report)
+        write_rows(R.accepted_files(parsed).select(*[n for n, _ in layout]))
 
 
 def person_csv_load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "person_csv_load_truncate")
-    rows = strict_load(read_table(spark, data_dir, "person_lines"), R.PERSON_LAYOUT, f"{out}/refused_files")
-    tables.write_truncate(rows, f"{out}/persons", schema=PERSON_SCHEMA)
+    strict_load(
+        read_table(spark, data_dir, "person_lines"),
+        R.PERSON_LAYOUT,
+        lambda rows: tables.write_truncate(rows, f"{out}/persons", schema=PERSON_SCHEMA),
+        f"{out}/refused_files",
+    )
     return spark.read.parquet(f"{out}/persons")
 
 
 def person_lines_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "person_lines_to_clean_table")
-    rows = strict_load(read_table(spark, data_dir, "person_lines"), R.PERSON_LAYOUT, f"{out}/refused_files")
     rules = read_table(spark, data_dir, "cleansing_rules")
-    cleanse_to_tables(rows, rules, f"{out}/accepted", f"{out}/quarantined", schema=PERSON_SCHEMA)
+    strict_load(
+        read_table(spark, data_dir, "person_lines"),
+        R.PERSON_LAYOUT,
+        lambda rows: cleanse_to_tables(rows, rules, f"{out}/accepted", f"{out}/quarantined", schema=PERSON_SCHEMA),
+        f"{out}/refused_files",
+    )
     return spark.read.parquet(f"{out}/accepted")
 
 
 def avocado_csv_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "avocado_csv_load_append")
-    rows = strict_load(read_table(spark, data_dir, "avocado_lines"), R.SALES_LAYOUT, f"{out}/refused_files")
-    tables.write_append(rows, f"{out}/sales", schema=SALES_SCHEMA)
+    strict_load(
+        read_table(spark, data_dir, "avocado_lines"),
+        R.SALES_LAYOUT,
+        lambda rows: tables.write_append(rows, f"{out}/sales", schema=SALES_SCHEMA),
+        f"{out}/refused_files",
+    )
     return spark.read.parquet(f"{out}/sales")
 
 
 def load_lines_with_quarantine(lines: DataFrame, layout: R.Layout, target: str, quarantine: str) -> None:
-    """Append good lines as typed rows to ``target``; bad lines to ``quarantine``."""
-    parsed = R.parse_strict(lines, layout)
-    tables.write_append(parsed.filter("ok").select(*[n for n, _ in layout]), target, schema=R.layout_schema(layout))
-    tables.write_append(parsed.filter(~F.col("ok")).select("file_name", "line_no", "value"), quarantine)
+    """Append good lines as typed rows to ``target``; bad lines to ``quarantine``.
+
+    Lines are parsed once into a staged table that both writes read.
+    """
+    with tables.StagedTable(R.parse_strict(lines, layout), target) as parsed:
+        tables.write_append(parsed.filter("ok").select(*[n for n, _ in layout]), target, schema=R.layout_schema(layout))
+        tables.write_append(parsed.filter(~F.col("ok")).select("file_name", "line_no", "value"), quarantine)
 
 
 def avocado_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,3 +246,28 @@ __all__ = [
     "write_target_schema",
     "write_truncate",
 ]
+
+
+class StagedTable:
+    """``df`` written once to a hidden Parquet folder next to ``near``.
+
+    Use it to compute an expensive frame once and read it several times
+    (columnar, so later passes read only the columns they need), with the
+    lineage cut.  The folder is removed when the ``with`` block ends, so
+    every result derived from it must be written inside the block.
+    """
+
+    def __init__(self, df: DataFrame, near: str):
+        self.spark = df.sparkSession
+        self.path = _staging_path(near, "stage")
+        try:
+            df.write.mode("errorifexists").parquet(self.path)
+        except BaseException:
+            fs.delete_tree(self.path)
+            raise
+
+    def __enter__(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def __exit__(self, *exc) -> None:
+        fs.delete_tree(self.path)
