@@ -174,3 +174,13 @@ def parse_csv_exact(lines: DataFrame, layout: Layout) -> DataFrame:
         if k != "string"
     ]
     return _finish(typed, layout, reduce(lambda a, b: a & b, checks), passthrough)
+
+
+def rename_select(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the mapped columns under their new names and drop the others.
+
+    A mapping entry whose source column is absent is ignored.
+    """
+    from tablewash.functions.columns import qcol
+
+    return df.select(*[qcol(src).alias(dst) for src, dst in mapping.items() if src in df.columns])

@@ -176,7 +176,7 @@ SELECT ends.start AS id,
 FROM ends JOIN e le ON le.id = ends.last
 """
 CHANGE_FEED_LATEST_PER_FILE_SQL = """
-SELECT fileId, max(seq) AS last_seq, arg_max(removed, seq) AS removed, arg_max(time, seq) AS last_time,
+SELECT fileId, max(seq) AS last_seq, arg_max(removed, seq) AS removed, timezone('UTC', arg_max(time, seq)) AS last_time,
        count(*) AS changes
 FROM file_changes WHERE fileId IS NOT NULL GROUP BY fileId
 """

@@ -78,7 +78,7 @@ def person_messages_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 _WS = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 _PARSED_MESSAGES = f"""
-SELECT message_id, publish_time, value, p,
+SELECT message_id, timezone('UTC', publish_time) AS publish_time, value, p,
        TRY_CAST(regexp_extract(p[1], '^{_WS}*([+-]?[0-9]+){_WS}*$', 1) AS BIGINT) AS ID
 FROM (SELECT *, string_split(value, ',') AS p FROM person_messages)
 """

@@ -250,3 +250,15 @@ def header_mapped_rows(files: DataFrame, mapping: dict[str, str]) -> DataFrame:
 def with_uuid(df: DataFrame, column: str = "UUID") -> DataFrame:
     """Add a random 32-digit lowercase hex id per row."""
     return df.withColumn(column, F.replace(F.expr("uuid()"), F.lit("-"), F.lit("")))
+
+
+def read_text_lines(spark: SparkSession, pattern: str, skip_header: bool = True) -> DataFrame:
+    """Lines of the files matching ``pattern`` (gzip inflated), as a line table.
+
+    With ``skip_header`` the first line of each file and empty lines are
+    dropped, as the strict loads expect.
+    """
+    table = lines(decompressed(binary_files(spark, pattern)))
+    if skip_header:
+        table = table.filter((F.col("line_no") > 1) & (F.col("value") != ""))
+    return table
