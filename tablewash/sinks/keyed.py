@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.columns import qcol
 from tablewash.sinks import fs
-from tablewash.sinks.tables import _staging_path, replace_folder
+from tablewash.sinks.tables import staging_path, replace_folder
 
 BUCKET = "bucket"
 
@@ -63,7 +63,7 @@ class KeyedTable:
         return touched
 
     def _install(self, merged: DataFrame, touched: list[int]) -> None:
-        stage = _staging_path(self.path, "upsert")
+        stage = staging_path(self.path, "upsert")
         try:
             merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(stage)
             fs.make_dirs(self.path)

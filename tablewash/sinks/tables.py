@@ -23,8 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablewash.sinks import fs
 from tablewash.functions.columns import qcol
+from tablewash.sinks import fs
 from tablewash.sinks.schema import SchemaError, conform, conform_columns, parse_schema
 
 
@@ -44,7 +44,8 @@ def _prepare(df: DataFrame, schema) -> DataFrame:
     return conform(df, parse_schema(schema)) if schema is not None else df
 
 
-def _staging_path(path: str, tag: str) -> str:
+def staging_path(path: str, tag: str) -> str:
+    """A fresh hidden sibling of ``path`` (Spark readers skip names starting with '.')."""
     parent, name = fs.parent_and_name(path)
     return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex[:12]}"
 
@@ -58,7 +59,7 @@ def replace_folder(path: str, produce: Callable[[str], None]) -> None:
     previous rows can be recovered; removing old versions is left to the
     owner's retention policy.
     """
-    stage = _staging_path(path, "staging")
+    stage = staging_path(path, "staging")
     try:
         produce(stage)
     except BaseException:
@@ -66,7 +67,7 @@ def replace_folder(path: str, produce: Callable[[str], None]) -> None:
         raise
     old = None
     if fs.exists(path):
-        old = _staging_path(path, "replaced")
+        old = staging_path(path, "replaced")
         fs.move(path, old)
     try:
         fs.move(stage, path)
@@ -124,7 +125,7 @@ class StagedSides:
             body = conform_columns(df, parse_schema(schema), exclude=(side_column,))
             df = df.select(*body, qcol(side_column))
         self.value_schema = df.drop(side_column).schema
-        self.stage = _staging_path(near, "sides")
+        self.stage = staging_path(near, "sides")
         try:
             df.write.mode("errorifexists").partitionBy(side_column).parquet(self.stage)
         except BaseException:
@@ -259,7 +260,7 @@ class StagedTable:
 
     def __init__(self, df: DataFrame, near: str):
         self.spark = df.sparkSession
-        self.path = _staging_path(near, "stage")
+        self.path = staging_path(near, "stage")
         try:
             df.write.mode("errorifexists").parquet(self.path)
         except BaseException:
