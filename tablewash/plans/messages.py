@@ -63,8 +63,9 @@ def person_message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_distinct_ids_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "message_distinct_ids_approx")
-    _run(M.distinct_ids(_topic(spark, data_dir), f"{out}/totals", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/totals")
+    _run(M.distinct_ids(_topic(spark, data_dir), f"{out}/partials", f"{out}/checkpoint"))
+    partials = batches.read_batched(spark, f"{out}/partials", "deliveries BIGINT, sketch BINARY")
+    return M.distinct_id_totals(partials)
 
 
 def person_messages_parsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from tablewash.operators import cleansing as C
 from tablewash.operators import records as R
 from tablewash.sinks import batches
 from tablewash.sinks.keyed import KeyedTable, latest_per_key
-from tablewash.sinks.tables import write_truncate
 
 PERSON_FIELDS = [n for n, _ in R.PERSON_LAYOUT]
 
@@ -90,17 +89,31 @@ def upsert_latest(stream: DataFrame, target: str, checkpoint: str, buckets: int
     return _start(parsed.writeStream.foreachBatch(write), None, checkpoint, trigger)
 
 
-def distinct_ids(stream: DataFrame, target: str, checkpoint: str, rsd: float = 0.005, trigger: dict | None = None) -> StreamingQuery:
-    """Running totals: kept deliveries (exact) and distinct IDs (HyperLogLog++)."""
-    totals = parse_messages(stream).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.approx_count_distinct("ID", rsd).cast("double").alias("ids"),
-    )
+def distinct_ids(stream: DataFrame, target: str, checkpoint: str, lg_config_k: int = 16, trigger: dict | None = None) -> StreamingQuery:
+    """Kept deliveries (exact) and distinct IDs (HyperLogLog sketch), per micro-batch.
+
+    Each micro-batch writes one row, its delivery count and a mergeable HLL
+    sketch of its IDs, exactly once; :func:`distinct_id_totals` merges them.
+    No streaming state is kept, and a redelivered message cannot raise the
+    estimate because sketches merge as set unions.
+    """
+    parsed = parse_messages(stream).select("ID")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_truncate(batch, target)
+        partial = batch.agg(
+            F.count(F.lit(1)).alias("deliveries"), F.hll_sketch_agg("ID", lg_config_k).alias("sketch")
+        )
+        batches.append_batch_once(partial, target, batch_id)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(write), None, checkpoint, trigger)
+    return _start(parsed.writeStream.foreachBatch(write), None, checkpoint, trigger)
+
+
+def distinct_id_totals(partials: DataFrame) -> DataFrame:
+    """One row: total deliveries and the estimated number of distinct IDs."""
+    return partials.agg(
+        F.coalesce(F.sum("deliveries"), F.lit(0)).cast("bigint").alias("deliveries"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias("ids"),
+    )
 
 
 def _start(writer, target: str | None, checkpoint: str, trigger: dict | None) -> StreamingQuery:
