@@ -114,7 +114,7 @@ def land_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read(spark).select("id", "staged_name", "mimeType", "content", "seq")
 
 
-# Reference SQL (DuckDB dialect), used by the tests.
+# Expected-result SQL (DuckDB dialect), used by the tests.
 _LOADABLE = "('text/csv', 'text/plain', 'application/vnd.ms-excel', 'application/vnd.openxmlformats-officedocument.spreadsheetml.sheet', 'application/vnd.ms-excel.sheet.binary.macroenabled.12')"
 _ENTRIES = "(SELECT DISTINCT id, name, mimeType, parents FROM drive_files)"
 

@@ -187,7 +187,7 @@ def avocado_bulk_load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB dialect) for the line jobs, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the line jobs, used by the tests.
 _WS = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 

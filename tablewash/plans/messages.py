@@ -75,7 +75,7 @@ def person_messages_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used by the tests.
+# Expected-result SQL (DuckDB dialect), used by the tests.
 _WS = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 _PARSED_MESSAGES = f"""

@@ -167,7 +167,9 @@ def table_write_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write people (ID as text) under an existing target's schema, replacing its rows."""
     people = read_table(spark, data_dir, "people")
     target = new_folder(spark, "table_write_target_schema")
-    earlier = people.limit(3).select("ID", "FirstName", "LastName", "Address", F.lit("old").alias("UUID"))
+    earlier = people.select(
+        (F.col("ID") + 1).alias("ID"), "FirstName", "LastName", "Address", F.lit("earlier").alias("UUID")
+    )
     tables.write_append(earlier, target, schema=PERSON_SCHEMA + ", UUID STRING")
     text_ids = people.select(F.col("ID").cast("string").alias("id"), "FirstName", "lastname", "Address")
     tables.write_target_schema(text_ids, target)
@@ -182,9 +184,10 @@ def export_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_exported_csv(spark, folder, PERSON_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return for the
-# shipped rule table, used by the tests.  The whitespace class is the same set
-# as tablewash.functions.text.WS; {trim}/{collapse} expand below.
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return,
+# used by the tests.  The rule chain is interpreted from the cleansing_rules
+# table itself.  The whitespace class is the same set as
+# tablewash.functions.text.WS.
 _WS_RE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions over the test tables."""
+"""Jobs without expected-result SQL, checked against plain-Python versions over the test tables."""
 
 import csv
 import gzip
