@@ -149,6 +149,14 @@ def chains_from_config(
     return chains
 
 
+def read_rule_config(spark, path: str) -> str:
+    """The text of a JSON rule document stored on any file system Spark can read."""
+    rows = spark.read.text(path, wholetext=True).collect()
+    if len(rows) != 1:
+        raise RuleError(f"expected one rule document at {path}, found {len(rows)}")
+    return rows[0][0]
+
+
 @dataclass
 class CompiledChains:
     """Column expressions of a set of chains over one input."""

@@ -23,7 +23,11 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "person_csv_files")
 
 
-def compressed_file_lines(spark: SparkSession, data_dir: str, pattern: str = "*/*/*") -> DataFrame:
+# The glob selecting the person CSV files (plain and gzip-compressed).
+PERSON_CSV_PATTERN = "**/*.csv*"
+
+
+def compressed_file_lines(spark: SparkSession, data_dir: str, pattern: str = PERSON_CSV_PATTERN) -> DataFrame:
     """Lines of every file matched by one pattern, gzip inflated by extension."""
     matched = FS.match_files(_files(spark, data_dir), pattern)
     return FS.lines(FS.decompressed(matched)).select("file_name", "value")
@@ -46,17 +50,19 @@ def load_header_csv(files: DataFrame, target: str) -> None:
     tables.write_truncate(rows, target, schema=PERSON_UUID_SCHEMA)
 
 
-def person_header_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_header_csv_load(spark: SparkSession, data_dir: str, pattern: str = PERSON_CSV_PATTERN) -> DataFrame:
+    """Load every file matching ``pattern`` (failing when none does)."""
     target = new_folder(spark, "person_header_csv_load")
-    load_header_csv(_files(spark, data_dir), target)
+    load_header_csv(FS.match_files(_files(spark, data_dir), pattern), target)
     return spark.read.parquet(target)
 
 
-def person_csv_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_csv_to_clean_table(spark: SparkSession, data_dir: str, pattern: str = PERSON_CSV_PATTERN) -> DataFrame:
     """Header-driven load cleansed with the rule table; UUIDs are assigned
     before the split and written once, so both sides keep them."""
     out = new_folder(spark, "person_csv_to_clean_table")
-    rows = FS.with_uuid(FS.header_mapped_rows(_files(spark, data_dir), PERSON_HEADER_MAPPING))
+    matched = FS.match_files(_files(spark, data_dir), pattern)
+    rows = FS.with_uuid(FS.header_mapped_rows(matched, PERSON_HEADER_MAPPING))
     rules = read_table(spark, data_dir, "cleansing_rules")
     cleanse_to_tables(rows, rules, f"{out}/accepted", f"{out}/quarantined", schema=PERSON_UUID_SCHEMA)
     return spark.read.parquet(f"{out}/accepted")

@@ -48,11 +48,21 @@ def binary_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def glob_to_regex(pattern: str) -> str:
-    """A glob (``*``, ``?``, ``[...]``, ``{a,b}``) as an anchored regex; ``*`` stays within a folder."""
+    """A glob as an anchored regex.
+
+    ``*`` and ``?`` stay within a folder, ``**/`` spans any number of folders
+    (including none), ``[...]`` and ``{a,b}`` work as in shell globs.
+    """
     out, i = [], 0
     while i < len(pattern):
         c = pattern[i]
-        if c == "*":
+        if pattern.startswith("**/", i):
+            out.append("(?:.*/)?")
+            i += 2
+        elif pattern.startswith("**", i):
+            out.append(".*")
+            i += 1
+        elif c == "*":
             out.append("[^/]*")
         elif c == "?":
             out.append("[^/]")

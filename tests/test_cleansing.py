@@ -172,3 +172,15 @@ def test_flagship_plan_is_one_stage(spark, people):
     chains = _chains(spark, people, SHUFFLED_RULES)
     plan = C.cleanse_sides(people, chains)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_rule_document_from_a_file(spark, people, scratch):
+    import os
+
+    folder = scratch.split(":", 1)[-1]
+    os.makedirs(folder)
+    with open(os.path.join(folder, "rules.json"), "w") as fh:
+        fh.write('{"FirstName": ["trim_whitespaces"],\n "Address": ["skip_row_with_value: 42"]}')
+    config = C.read_rule_config(spark, os.path.join(folder, "rules.json"))
+    chains = C.chains_from_config(config, people.schema)
+    assert sorted(r.ID for r in C.cleanse_accepted(people, chains).collect()) == [1, 4, 5, 7, 42]

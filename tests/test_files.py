@@ -79,3 +79,13 @@ def test_uuid(spark, files):
     rows = FS.with_uuid(FS.header_mapped_rows(files, MAPPING)).collect()
     ids = [r.UUID for r in rows]
     assert len(set(ids)) == len(ids) and all(len(i) == 32 and i == i.lower() for i in ids)
+
+
+def test_globs():
+    import re
+
+    assert re.match(FS.glob_to_regex("**/*.csv*"), "a/b/c.csv.gz")
+    assert re.match(FS.glob_to_regex("**/*.csv*"), "c.csv")
+    assert not re.match(FS.glob_to_regex("*.csv"), "a/c.csv")
+    assert re.match(FS.glob_to_regex("in/{a,b}.csv"), "in/b.csv")
+    assert not re.match(FS.glob_to_regex("in/[!a].csv"), "in/a.csv")
