@@ -10,6 +10,8 @@ of d, and lineage is cut after every round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,15 +148,19 @@ def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
         F.col("parent_listed").isNull().alias("done"),
         F.lit(False).alias("cycle"),
     )
-    state = start
-    rounds = 0
+    # Finished chains are checkpointed once and only looked up afterwards;
+    # each round rewrites just the chains that are still climbing.
+    finished: list[DataFrame] = []
+    active = start
     while True:
         if checkpoint_rounds:
-            state = state.checkpoint(eager=True)
-        if state.filter(~F.col("done")).isEmpty():
+            active = active.checkpoint(eager=True)
+        finished.append(active.filter("done"))
+        active = active.filter(~F.col("done"))
+        if active.isEmpty():
             break
-        rounds += 1
-        ends = state.select(
+        lookup = reduce(DataFrame.unionByName, finished + [active])
+        ends = lookup.select(
             F.col("id").alias("next"),
             F.col("ids").alias("e_ids"),
             F.col("names").alias("e_names"),
@@ -162,10 +168,10 @@ def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
             F.col("top_id").alias("e_top"),
             F.col("done").alias("e_done"),
         )
-        active = state.filter(~F.col("done")).join(ends, "next", "left")
+        joined = active.join(ends, "next", "left")
         ids = F.concat("ids", "e_ids")
         has_repeat = F.size(F.array_distinct(ids)) < F.size(ids)
-        stepped = active.select(
+        stepped = joined.select(
             "id",
             ids.alias("ids"),
             F.concat("names", "e_names").alias("names"),
@@ -174,7 +180,7 @@ def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
             F.col("e_done").alias("done"),
             has_repeat.alias("cycle"),
         )
-        stepped = stepped.select(
+        active = stepped.select(
             "id",
             "ids",
             "names",
@@ -183,8 +189,8 @@ def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
             (F.col("done") | F.col("cycle")).alias("done"),
             "cycle",
         )
-        state = state.filter("done").unionByName(stepped)
-    return state.select("id", "ids", "names", "top_id", "cycle")
+    result = reduce(DataFrame.unionByName, finished)
+    return result.select("id", "ids", "names", "top_id", "cycle")
 
 
 def _first_repeat(ids: Column) -> Column:
