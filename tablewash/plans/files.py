@@ -7,7 +7,6 @@ Spark's ``binaryFile`` source yields for files on a file system.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewash.plans.people import cleanse_to_tables
 from tablewash.session import new_folder, read_table

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.delimited import split_plain
-from tablewash.operators import cleansing as C
+from tablewash.functions.text import WS
 from tablewash.operators import records as R
 from tablewash.plans.people import PERSON_SCHEMA, cleanse_to_tables
 from tablewash.session import new_folder, read_table
@@ -188,7 +188,7 @@ def avocado_bulk_load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect) for the line jobs, used by the tests.
-_WS = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WS
 
 
 def _int_sql(x: str) -> str:

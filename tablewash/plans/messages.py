@@ -7,8 +7,8 @@ Each job reads the topic table as a stream, processes everything available
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tablewash.functions.text import WS
 from tablewash.operators import records as R
 from tablewash.session import new_folder, read_table, table_path
 from tablewash.sinks import batches
@@ -76,7 +76,7 @@ def person_messages_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect), used by the tests.
-_WS = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WS
 
 _PARSED_MESSAGES = f"""
 SELECT message_id, timezone('UTC', publish_time) AS publish_time, value, p,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.rules import DEFAULT_RULES, RuleRegistry
+from tablewash.functions.text import WS
 from tablewash.operators import cleansing as C
 from tablewash.session import new_folder, read_table
 from tablewash.sinks import tables
@@ -186,9 +187,8 @@ def export_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB dialect) stating what the jobs above return,
 # used by the tests.  The rule chain is interpreted from the cleansing_rules
-# table itself.  The whitespace class is the same set as
-# tablewash.functions.text.WS.
-_WS_RE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# table itself.  The whitespace class WS is valid in DuckDB's regexes too.
+_WS_RE = WS
 
 
 def _trim_sql(x: str) -> str:

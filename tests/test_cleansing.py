@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tablewash.functions.custom_rules import extended_rules
 from tablewash.functions.rules import DEFAULT_RULES, RuleError

@@ -89,3 +89,15 @@ def test_globs():
     assert not re.match(FS.glob_to_regex("*.csv"), "a/c.csv")
     assert re.match(FS.glob_to_regex("in/{a,b}.csv"), "in/b.csv")
     assert not re.match(FS.glob_to_regex("in/[!a].csv"), "in/a.csv")
+
+
+def test_read_text_lines_skips_each_header(spark, scratch):
+    import os
+
+    root = scratch.split(":", 1)[-1]
+    os.makedirs(root)
+    for name, body in [("a.csv", b"h\n1,a\n\n2,b\n"), ("b.csv", b"h\r\n3,c")]:
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(body)
+    got = sorted(r.value for r in FS.read_text_lines(spark, root + "/*.csv").collect())
+    assert got == ["1,a", "2,b", "3,c"]

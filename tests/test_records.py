@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewash.functions.numbers import parse_double, parse_long
 from tablewash.operators import records as R
@@ -132,3 +131,9 @@ def test_parse_plan_is_codegen(spark):
     plan = R.parse_csv_exact(lines, R.SALES_LAYOUT)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert len(plan) < 60_000
+
+
+def test_rename_select(spark):
+    df = spark.createDataFrame([("1", "Lee", "x")], "ID STRING, LAST_NAME STRING, PHONE STRING")
+    out = R.rename_select(df, {"ID": "ID", "LAST_NAME": "LastName", "ADDR": "Address"})
+    assert out.columns == ["ID", "LastName"] and out.collect()[0] == ("1", "Lee")
