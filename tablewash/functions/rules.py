@@ -40,10 +40,13 @@ class Rule:
     kind: str
     takes_arg: bool
     fn: Callable[..., Column]
+    # True when a filter's predicate can never be NULL; it is then used as
+    # is, which keeps it simple enough to push down into the file scan.
+    never_null: bool = False
 
     def apply(self, value: Column, arg: str | None) -> Column:
         out = self.fn(value, arg) if self.takes_arg else self.fn(value)
-        if self.kind == FILTER:
+        if self.kind == FILTER and not self.never_null:
             # A reject predicate must never be NULL, or a row would vanish
             # from both the accepted and the quarantined side.
             return F.coalesce(out, F.lit(False))
@@ -126,6 +129,6 @@ DEFAULT_RULES = RuleRegistry(
     [
         Rule("trim_whitespaces", TRANSFORM, False, trim_ws),
         Rule("remove_extra_whitespaces", TRANSFORM, False, collapse_ws),
-        Rule("skip_row_with_value", FILTER, True, contains_literal),
+        Rule("skip_row_with_value", FILTER, True, contains_literal, never_null=True),
     ]
 )

@@ -50,9 +50,13 @@ def collapse_ws(c) -> Column:
 
 
 def contains_literal(c, needle: str) -> Column:
-    """True when ``c`` is non-NULL and holds ``needle``; never NULL."""
+    """True when ``c`` is non-NULL and holds ``needle``; never NULL.
+
+    Written as ``c IS NOT NULL AND contains(c, needle)`` so that its negation
+    can be pushed down into a Parquet scan.
+    """
     c = _col(c)
-    return F.coalesce(c.contains(F.lit(needle)), F.lit(False))
+    return c.isNotNull() & c.contains(F.lit(needle))
 
 
 def strip_py(c) -> Column:

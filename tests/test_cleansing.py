@@ -183,3 +183,11 @@ def test_rule_document_from_a_file(spark, people, scratch):
     config = C.read_rule_config(spark, os.path.join(folder, "rules.json"))
     chains = C.chains_from_config(config, people.schema)
     assert sorted(r.ID for r in C.cleanse_accepted(people, chains).collect()) == [1, 4, 5, 7, 42]
+
+
+def test_row_filter_reaches_the_scan(spark, sf001):
+    import os
+
+    people = spark.read.parquet(os.path.join(sf001, "people.parquet"))
+    plan = C.drop_rows_containing(people, "Address", "42")._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(Address,42)" in plan
