@@ -191,3 +191,14 @@ def test_row_filter_reaches_the_scan(spark, sf001):
     people = spark.read.parquet(os.path.join(sf001, "people.parquet"))
     plan = C.drop_rows_containing(people, "Address", "42")._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(Address,42)" in plan
+
+
+def test_hot_id_duplicates(spark, scratch):
+    from tablewash.plans import people as P
+
+    # Made-up people where one id holds most rows.
+    folder = scratch.split(":", 1)[-1]
+    rows = [(7, "a", "b", f"{i % 3} St") for i in range(20000)] + [(8, "x", None, None), (8, "x", None, None), (9, "y", "", "")]
+    spark.createDataFrame(rows, PERSON).repartition(8).write.parquet(f"{folder}/people.parquet")
+    got = {r.ID: (r.rows, r.distinct_rows) for r in P.person_duplicate_ids(spark, folder).collect()}
+    assert got == {7: (20000, 3), 8: (2, 1)}
