@@ -116,17 +116,24 @@ def chains_from_table(
 ) -> Chains:
     """Validate and resolve a rule table, then compile it into rule chains.
 
-    Fails before any data is read when a rule is invalid.
+    Validation and resolution run as one small Spark job; the job fails
+    before any data is read when a rule is invalid.
     """
-    bad = validate_rule_table(rules, schema, registry).filter(~F.col("valid")).limit(20).collect()
+    problems = (
+        validate_rule_table(rules, schema, registry)
+        .filter(~F.col("valid"))
+        .select("ColName", "Order", "FuncName", "problem")
+    )
+    resolved = resolve_rule_table(rules).select("ColName", "Order", "FuncName", F.lit(None).cast("string").alias("problem"))
+    rows = problems.unionByName(resolved).collect()
+    bad = [r for r in rows if r.problem is not None]
     if bad:
-        listed = ", ".join(f"{r.ColName}/{r.Order}/{r.FuncName!r}: {r.problem}" for r in bad)
+        listed = ", ".join(f"{r.ColName}/{r.Order}/{r.FuncName!r}: {r.problem}" for r in bad[:20])
         raise RuleError(f"invalid rules: {listed}")
-    resolved = resolve_rule_table(rules).limit(MAX_RULES + 1).collect()
-    if len(resolved) > MAX_RULES:
+    if len(rows) > MAX_RULES:
         raise RuleError(f"more than {MAX_RULES} resolved rules")
     chains: Chains = {}
-    for r in sorted(resolved, key=lambda r: (r.ColName, r.Order)):
+    for r in sorted(rows, key=lambda r: (r.ColName, r.Order)):
         chains.setdefault(r.ColName, []).append(registry.step(r.ColName, r.Order, r.FuncName))
     _check_columns(chains, schema)
     return chains
