@@ -9,8 +9,9 @@ rules pass through.
 
 The rule table is tiny, so it is resolved and validated with Spark, collected
 once on the driver and compiled into ordinary ``Column`` expressions.  Data
-rows never leave the JVM and are never shuffled: cleansing is one map-only
-stage that Catalyst fuses with the scan.
+rows are never shuffled and, unless a user registers a Python rule, never
+leave the JVM: cleansing is one map-only stage that Catalyst fuses with the
+scan.
 """
 
 from __future__ import annotations
@@ -125,13 +126,13 @@ def chains_from_table(
         .select("ColName", "Order", "FuncName", "problem")
     )
     resolved = resolve_rule_table(rules).select("ColName", "Order", "FuncName", F.lit(None).cast("string").alias("problem"))
-    rows = problems.unionByName(resolved).collect()
+    rows = problems.unionByName(resolved).limit(2 * MAX_RULES + 1).collect()
     bad = [r for r in rows if r.problem is not None]
     if bad:
         listed = ", ".join(f"{r.ColName}/{r.Order}/{r.FuncName!r}: {r.problem}" for r in bad[:20])
         raise RuleError(f"invalid rules: {listed}")
     if len(rows) > MAX_RULES:
-        raise RuleError(f"more than {MAX_RULES} resolved rules")
+        raise RuleError(f"more than {MAX_RULES} resolved rules; refusing to compile them")
     chains: Chains = {}
     for r in sorted(rows, key=lambda r: (r.ColName, r.Order)):
         chains.setdefault(r.ColName, []).append(registry.step(r.ColName, r.Order, r.FuncName))

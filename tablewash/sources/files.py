@@ -119,12 +119,9 @@ def expand_manifest(manifest: DataFrame, files: DataFrame, partitions: int | Non
     if bad:
         raise ValueError(f"wildcards are supported in the last path segment only: {bad[0]['pattern']}")
     pats = manifest.select(
-        folder_of("pattern").alias("__folder"),
+        folder_of("pattern").alias("__pfolder"),
         F.regexp_extract("pattern", r"([^/]*)$", 1).alias("__leaf"),
-    )
-    listed = files.withColumn("__folder", folder_of("file_name")).withColumn(
-        "__base", F.regexp_extract("file_name", r"([^/]*)$", 1)
-    )
+    ).distinct()
     leaf_regex = F.concat(
         F.lit("^"),
         F.regexp_replace(
@@ -134,8 +131,14 @@ def expand_manifest(manifest: DataFrame, files: DataFrame, partitions: int | Non
         ),
         F.lit("$"),
     )
-    hits = listed.join(pats, "__folder").filter(F.regexp_like(F.col("__base"), leaf_regex))
-    matched = hits.select("file_name", "content").dropDuplicates(["file_name"])
+    listed = files.withColumn("__folder", folder_of("file_name")).withColumn(
+        "__base", F.regexp_extract("file_name", r"([^/]*)$", 1)
+    )
+    # A semi join keeps each matching file once and never copies its bytes
+    # per pattern; the pattern side is small and adaptive execution
+    # broadcasts it.
+    cond = (listed["__folder"] == pats["__pfolder"]) & F.regexp_like(listed["__base"], leaf_regex)
+    matched = listed.join(pats, cond, "left_semi").select("file_name", "content")
     return matched.repartition(partitions, "file_name") if partitions else matched.repartition("file_name")
 
 
