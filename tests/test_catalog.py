@@ -98,3 +98,11 @@ def test_change_feed_poll(spark, scratch):
     assert [r.fileId for r in spark.read.parquet(f"{scratch}/p3").collect()] == ["c"]
     latest = {r.fileId: (r.last_seq, r.removed, r.changes) for r in CH.latest_per_file(log).collect()}
     assert latest == {"a": (4, True, 2), "b": (3, False, 1)}
+
+
+def test_first_n_with_many_copies(spark):
+    # Made-up listing where the smallest id is listed many times.
+    rows = [("a", "n", "text/csv", ["F"])] * 50 + [(f"b{i}", "n", "text/csv", ["F"]) for i in range(5)]
+    got = [r.id for r in K.first_n(_catalog(spark, rows), 3).collect()]
+    assert got == ["a", "b0", "b1"]
+    assert [r.id for r in K.first_n(_catalog(spark, rows[:50]), 3).collect()] == ["a"]
