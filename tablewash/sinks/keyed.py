@@ -1,12 +1,13 @@
 """Upserts into a Parquet table keyed by columns.
 
 The table is hash-partitioned on its key into a fixed number of bucket
-folders (``bucket=<n>``).  An upsert reads only the buckets that the new rows
-touch, merges old and new rows per key with a caller-supplied reduction,
-stages the merged buckets and swaps each touched bucket folder in.  The cost
-of a micro-batch is proportional to the touched buckets, not the table, and
-a replayed batch merges to the same result when the reduction is idempotent
-(as "latest wins" and "max" reductions are).
+folders (``bucket=<n>``).  An upsert merges the new rows per key with a
+caller-supplied reduction, appends rows with new keys to their buckets as
+extra files, and rewrites only the buckets where an existing key changes:
+those are read, merged with the new rows, staged and swapped in.  Finding
+which keys exist reads only the key columns of the touched buckets.  A
+replayed batch merges to the same result when the reduction is idempotent
+(as "latest wins", max and OR reductions are).
 """
 
 from __future__ import annotations
@@ -43,24 +44,50 @@ class KeyedTable:
         self._install(rows.withColumn(BUCKET, self.bucket_of()), touched)
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Merge ``rows`` into the table.
-
-        ``merge`` receives the union of existing and new rows of the touched
-        buckets (same columns as the table) and returns one row per key.
+        """Merge ``rows`` into the table; returns the buckets it touched.
+
+        ``merge`` takes rows with the table's columns and returns one row per
+        key; it must be associative and idempotent (merging a merge again
+        changes nothing), as "latest wins" and max/OR reductions are.  The
+        batch is merged first.  Buckets where only new keys arrive get the
+        new rows appended as extra files; only buckets holding a key that
+        already exists are read, merged and rewritten.  A replayed batch finds
+        its keys present and merges them again, which changes nothing.
         """
         spark = rows.sparkSession
-        new = rows.withColumn(BUCKET, self.bucket_of())
-        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
-        if not touched:
+        batch = merge(rows).withColumn(BUCKET, self.bucket_of()).persist()
+        try:
+            touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+            if not touched:
+                return touched
+            rewrite: list[int] = []
+            if fs.exists(self.path):
+                existing = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
+                keys = existing.select(*[qcol(k) for k in self.keys], BUCKET)
+                hits = batch.join(keys, [*self.keys, BUCKET], "left_semi")
+                rewrite = sorted(r[0] for r in hits.select(BUCKET).distinct().collect())
+            append = [b for b in touched if b not in rewrite]
+            if rewrite:
+                old = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(rewrite))
+                combined = old.unionByName(batch.filter(F.col(BUCKET).isin(rewrite)).select(*old.columns))
+                merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
+                self._install(merged, rewrite)
+            if append:
+                self._append(batch.filter(F.col(BUCKET).isin(append)), append)
             return touched
-        if fs.exists(self.path):
-            old = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-            combined = old.unionByName(new.select(*old.columns))
-        else:
-            combined = new
-        merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
-        self._install(merged, touched)
-        return touched
+        finally:
+            batch.unpersist()
+
+    def _append(self, rows: DataFrame, buckets: list[int]) -> None:
+        stage = staging_path(self.path, "append")
+        try:
+            rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(stage)
+            for b in buckets:
+                part = f"{stage}/{BUCKET}={b}"
+                if fs.exists(part):
+                    fs.move_files_into(part, f"{self.path}/{BUCKET}={b}")
+        finally:
+            fs.delete_tree(stage)
 
     def _install(self, merged: DataFrame, touched: list[int]) -> None:
         stage = staging_path(self.path, "upsert")
