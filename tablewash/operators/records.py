@@ -136,6 +136,20 @@ def refused_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def file_report(parsed: DataFrame) -> DataFrame:
+    """Per file: data lines, bad lines, the first bad line and whether it loads.
+
+    One aggregation with map-side partial counts, so a huge file is not a
+    hot task.
+    """
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~F.col("ok")).alias("bad_lines"),
+        F.min(F.when(~F.col("ok"), F.col("line_no"))).alias("first_bad_line"),
+        F.bool_and("ok").alias("loaded"),
+    )
+
+
 def parse_lenient(values: DataFrame, layout: Layout, value: str = "value") -> DataFrame:
     """Messages parsed leniently: kept when field 0 is a 64-bit integer.
 

@@ -57,6 +57,12 @@ def avocado_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("file_name", "line_no", "fields", "ok", "file_ok")
 
 
+def person_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person text file: its data lines, bad lines, first bad line and
+    whether the strict load takes it (a file with any bad line is refused)."""
+    return R.file_report(R.parse_strict(read_table(spark, data_dir, "person_lines"), R.PERSON_LAYOUT))
+
+
 def strict_load(
     lines: DataFrame, layout: R.Layout, write_rows, refused_report: str | None = None, near: str | None = None
 ) -> None:
@@ -216,6 +222,12 @@ SELECT file_name, line_no, ok, bool_and(ok) OVER (PARTITION BY file_name) AS fil
 FROM ({_PERSON_PARSED})
 """
 
+PERSON_FILE_LOAD_REPORT_SQL = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS bad_lines,
+       min(line_no) FILTER (WHERE NOT ok) AS first_bad_line, bool_and(ok) AS loaded
+FROM ({_PERSON_PARSED}) GROUP BY file_name
+"""
+
 PERSON_STRICT_ROWS_SQL = f"""
 SELECT ID, FirstName, LastName, Address FROM ({PERSON_LINE_VALIDATION_SQL}) WHERE file_ok
 """
