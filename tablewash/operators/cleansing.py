@@ -281,6 +281,44 @@ def rule_impact(df: DataFrame, chains: Chains) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def rejecting_rule(chains: Chains) -> Column:
+    """The first filter that rejects the row, as ``ColName``, ``Order`` and
+    ``FuncName`` in a struct (NULL for accepted rows).
+
+    Filters are tried column by column in name order, then by rule order; a
+    filter sees its column's value as left by the rules before it.
+    """
+    labelled: list[tuple[Column, Column]] = []
+    for column in sorted(chains):
+        value = qcol(column)
+        for s in chains[column]:
+            if s.rule.kind == FILTER:
+                label = F.struct(
+                    F.lit(column).alias("ColName"),
+                    F.lit(s.order).cast("bigint").alias("Order"),
+                    F.lit(s.func_name).alias("FuncName"),
+                )
+                labelled.append((s.rule.apply(value, s.arg), label))
+            else:
+                value = s.rule.apply(value, s.arg)
+    if not labelled:
+        return F.lit(None).cast("struct<ColName:string,Order:bigint,FuncName:string>")
+    expr = F.when(labelled[0][0], labelled[0][1])
+    for predicate, label in labelled[1:]:
+        expr = expr.when(predicate, label)
+    return expr
+
+
+def quarantine_report(df: DataFrame, chains: Chains, by: list[str]) -> DataFrame:
+    """Rejected rows counted per ``by`` columns and per first rejecting rule."""
+    tagged = df.select(*[qcol(c) for c in by], rejecting_rule(chains).alias("__rule"))
+    return (
+        tagged.filter(F.col("__rule").isNotNull())
+        .groupBy(*by, "__rule.ColName", "__rule.Order", "__rule.FuncName")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
+
+
 def trim_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Apply ``trim_whitespaces`` to the given columns."""
     return cleanse_accepted(df, {c: [DEFAULT_RULES.step(c, 1, "trim_whitespaces")] for c in columns})

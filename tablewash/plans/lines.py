@@ -63,6 +63,21 @@ def person_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.file_report(R.parse_strict(read_table(spark, data_dir, "person_lines"), R.PERSON_LAYOUT))
 
 
+def person_line_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded person text file and rule: rows the rule table's filters reject.
+
+    Rows are those of the strict load (files with a bad line are refused);
+    each rejected row counts once, under the first filter that rejects it.
+    """
+    from tablewash.operators import cleansing as C
+
+    rules = read_table(spark, data_dir, "cleansing_rules")
+    parsed = R.accepted_files(R.parse_strict(read_table(spark, data_dir, "person_lines"), R.PERSON_LAYOUT))
+    rows = parsed.select("file_name", *[n for n, _ in R.PERSON_LAYOUT])
+    chains = C.chains_from_table(rules, rows.drop("file_name").schema)
+    return C.quarantine_report(rows, chains, ["file_name"])
+
+
 def strict_load(
     lines: DataFrame, layout: R.Layout, write_rows, refused_report: str | None = None, near: str | None = None
 ) -> None:
@@ -269,3 +284,22 @@ FROM ({cleansed_sql(f'({PERSON_STRICT_ROWS_SQL})')}) WHERE NOT rejected
 
 
 PERSON_LINES_TO_CLEAN_TABLE_SQL = _person_lines_cleansed_sql()
+
+
+def _person_line_quarantine_report_sql() -> str:
+    from tablewash.plans.people import _rule_chain_sql
+
+    source = f"(SELECT file_name, ID, FirstName, LastName, Address FROM ({PERSON_LINE_VALIDATION_SQL}) WHERE file_ok)"
+    return f"""
+{_rule_chain_sql(source)},
+hits AS (SELECT c.rid, r.ColName, r."Order", r.FuncName FROM chain c JOIN r ON r.ColName = c.col AND r.pos = c.pos WHERE c.hit),
+firsts AS (
+  SELECT rid, arg_min(ColName, (ColName, "Order")) AS ColName, arg_min("Order", (ColName, "Order")) AS "Order",
+         arg_min(FuncName, (ColName, "Order")) AS FuncName
+  FROM hits GROUP BY rid)
+SELECT s.file_name, f.ColName, f."Order", f.FuncName, count(*) AS rejected
+FROM firsts f JOIN src s USING (rid) GROUP BY ALL
+"""
+
+
+PERSON_LINE_QUARANTINE_REPORT_SQL = _person_line_quarantine_report_sql()

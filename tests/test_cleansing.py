@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash.functions.custom_rules import extended_rules
 from tablewash.functions.rules import DEFAULT_RULES, RuleError
@@ -202,3 +203,11 @@ def test_hot_id_duplicates(spark, scratch):
     spark.createDataFrame(rows, PERSON).repartition(8).write.parquet(f"{folder}/people.parquet")
     got = {r.ID: (r.rows, r.distinct_rows) for r in P.person_duplicate_ids(spark, folder).collect()}
     assert got == {7: (20000, 3), 8: (2, 1)}
+
+
+def test_quarantine_report(spark, people):
+    chains = _chains(spark, people, SHUFFLED_RULES + [("FirstName", 5, "skip_row_with_value: Cy")])
+    report = C.quarantine_report(people.withColumn("f", F.lit("x")), chains, ["f"]).collect()
+    got = {(r.ColName, r.Order): r.rejected for r in report}
+    # Row 3 is rejected by both Address and FirstName filters; Address comes first by name.
+    assert got == {("Address", 1): 2}
