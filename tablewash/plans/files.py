@@ -65,3 +65,15 @@ def person_csv_to_clean_table(spark: SparkSession, data_dir: str, pattern: str =
     rules = read_table(spark, data_dir, "cleansing_rules")
     cleanse_to_tables(rows, rules, f"{out}/accepted", f"{out}/quarantined", schema=PERSON_UUID_SCHEMA)
     return spark.read.parquet(f"{out}/accepted")
+
+
+def person_csv_quarantine_report(spark: SparkSession, data_dir: str, pattern: str = PERSON_CSV_PATTERN) -> DataFrame:
+    """Per person CSV file and rule: rows the rule table's filters reject,
+    each under its first rejecting filter."""
+    from tablewash.operators import cleansing as C
+
+    matched = FS.match_files(_files(spark, data_dir), pattern)
+    rows = FS.header_mapped_rows(matched, PERSON_HEADER_MAPPING, keep_file_name=True)
+    rules = read_table(spark, data_dir, "cleansing_rules")
+    chains = C.chains_from_table(rules, rows.drop("file_name").schema)
+    return C.quarantine_report(rows, chains, ["file_name"])

@@ -244,12 +244,13 @@ def header_layouts(files: DataFrame) -> DataFrame:
     )
 
 
-def header_mapped_rows(files: DataFrame, mapping: dict[str, str]) -> DataFrame:
+def header_mapped_rows(files: DataFrame, mapping: dict[str, str], keep_file_name: bool = False) -> DataFrame:
     """Data records of every file, with columns mapped from each file's own header.
 
     ``mapping`` is header name -> output column (exact, case-sensitive); other
     header columns are dropped.  A mapped column the file lacks is NULL; an
-    empty field, or one missing from a short record, is ''.
+    empty field, or one missing from a short record, is ''.  With
+    ``keep_file_name`` the file's name comes first.
     """
     recs = csv_records(files.filter(F.length("content") > 0))
     cols = []
@@ -257,7 +258,7 @@ def header_mapped_rows(files: DataFrame, mapping: dict[str, str]) -> DataFrame:
         pos = F.array_position("header", F.lit(source))
         value = F.coalesce(F.get("fields", (pos - 1).cast("int")), F.lit(""))
         cols.append(F.when(pos > 0, value).alias(target))
-    return recs.select(*cols)
+    return recs.select(*(["file_name"] if keep_file_name else []), *cols)
 
 
 def with_uuid(df: DataFrame, column: str = "UUID") -> DataFrame:

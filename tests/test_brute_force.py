@@ -167,3 +167,12 @@ def test_custom_rule_cleanse(spark, data_root, dataset):
             want[(out["ID"], out["FirstName"], out["LastName"], out["Address"])] += 1
     got = Counter(tuple(r) for r in people.custom_rule_cleanse(spark, d).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_csv_quarantine_report_counts_rejected_rows(spark, data_root, dataset):
+    d = os.path.join(data_root, dataset)
+    report = files.person_csv_quarantine_report(spark, d).collect()
+    cleaned = files.person_csv_to_clean_table(spark, d).count()
+    loaded = files.person_header_csv_load(spark, d).count()
+    assert sum(r.rejected for r in report) == loaded - cleaned
