@@ -141,19 +141,21 @@ def orphans(catalog: DataFrame) -> DataFrame:
     return joined.select("id", "name", problem.alias("problem")).filter(F.col("problem").isNotNull())
 
 
-def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
+def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per entry: the ids and names climbed from the entry up through listed first parents.
 
     Columns: ``id``, ``ids`` and ``names`` (climb order, the entry first),
     ``top_id`` (the unlisted parent where climbing stopped, NULL at a NULL
     parent, or the first revisited id on a cycle) and ``cycle``.
     Pointer jumping: each round joins every unfinished chain with the chain
-    of its current end, doubling the climbed distance.
+    of its current end, doubling the climbed distance.  Columns named in
+    ``carry`` are passed through from each entry.
     """
-    entries = distinct_entries(catalog.select("id", "name", first_parent().alias("parent")))
+    entries = distinct_entries(catalog.select("id", "name", first_parent().alias("parent"), *carry))
     listed = entries.select(F.col("id").alias("parent"), F.lit(True).alias("parent_listed"))
     start = entries.join(listed, "parent", "left").select(
         "id",
+        *carry,
         F.array("id").alias("ids"),
         F.array("name").alias("names"),
         F.when(F.col("parent_listed"), F.col("parent")).alias("next"),
@@ -186,6 +188,7 @@ def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
         has_repeat = F.size(F.array_distinct(ids)) < F.size(ids)
         stepped = joined.select(
             "id",
+            *carry,
             ids.alias("ids"),
             F.concat("names", "e_names").alias("names"),
             F.col("e_next").alias("next"),
@@ -195,6 +198,7 @@ def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
         )
         active = stepped.select(
             "id",
+            *carry,
             "ids",
             "names",
             "next",
@@ -203,7 +207,7 @@ def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True) -> DataFrame:
             "cycle",
         )
     result = reduce(DataFrame.unionByName, finished)
-    return result.select("id", "ids", "names", "top_id", "cycle")
+    return result.select("id", *carry, "ids", "names", "top_id", "cycle")
 
 
 def _first_repeat(ids: Column) -> Column:
@@ -233,10 +237,10 @@ def tree_counts(catalog: DataFrame) -> DataFrame:
     aggregation, so a folder holding most of the tree is not a hot task.
     """
     entries = distinct_entries(catalog.select("id", "mimeType", first_parent().alias("parent")))
-    a = ancestry(catalog)
+    a = ancestry(catalog, carry=("mimeType",))
     # Distinct ancestors in climb order, the entry itself excluded.
     chain = F.slice(F.array_distinct("ids"), 2, 1_000_000_000)
-    links = a.select("id", F.explode(chain).alias("folder_id")).join(entries.select("id", "mimeType"), "id")
+    links = a.select("mimeType", F.explode(chain).alias("folder_id"))
     below = links.groupBy("folder_id").agg(
         F.count_if(F.col("mimeType") != FOLDER_TYPE).alias("files"),
         F.count_if(F.col("mimeType") == FOLDER_TYPE).alias("subfolders"),
