@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.columns import qcol
 from tablewash.sinks import fs
-from tablewash.sinks.tables import staging_path, replace_folder
+from tablewash.sinks.tables import replace_folder, staging_path
 
 BUCKET = "bucket"
 
