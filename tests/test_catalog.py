@@ -106,3 +106,19 @@ def test_first_n_with_many_copies(spark):
     got = [r.id for r in K.first_n(_catalog(spark, rows), 3).collect()]
     assert got == ["a", "b0", "b1"]
     assert [r.id for r in K.first_n(_catalog(spark, rows[:50]), 3).collect()] == ["a"]
+
+
+def test_nothing_loadable_lands_nothing(spark):
+    cat = _catalog(spark, [("p", "p.pdf", "application/pdf", ["F"]), ("F", "f", FOLDER, ["root"])])
+    blobs = spark.createDataFrame([("p", b"%PDF")], "id STRING, content BINARY")
+    assert K.landing_rows(cat, blobs).count() == 0
+    assert K.missing_bytes(cat, blobs).count() == 0
+
+
+def test_landing_rows_and_missing_bytes(spark):
+    cat = _catalog(spark, [("a", "a.csv", "text/csv", ["F"]), ("b", "b.txt", "text/plain", ["F"]),
+                           ("a", "a.csv", "text/csv", ["F"])])
+    blobs = spark.createDataFrame([("a", b"")], "id STRING, content BINARY")
+    landed = [tuple(r) for r in K.landing_rows(cat, blobs).collect()]
+    assert landed == [("a", "processed_file_a.csv", "text/csv", bytearray(b""))]
+    assert [r.id for r in K.missing_bytes(cat, blobs).collect()] == ["b"]
