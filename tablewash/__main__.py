@@ -19,6 +19,7 @@ from tablewash.sinks.tables import write_truncate
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write or count its result."""
     parser = argparse.ArgumentParser(prog="tablewash", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function> in tablewash.plans, e.g. people.person_cleanse_accepted")
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")

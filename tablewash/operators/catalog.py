@@ -264,6 +264,7 @@ def tree_counts(catalog: DataFrame) -> DataFrame:
 
 
 def staged_name(name: Column | str = "name", prefix: str = STAGED_PREFIX) -> Column:
+    """The landing name of a file: ``<prefix>_<name>``."""
     n = F.col(name) if isinstance(name, str) else name
     return F.concat(F.lit(prefix + "_"), n)
 

@@ -174,6 +174,7 @@ class CompiledChains:
 
 
 def compile_chains(chains: Chains) -> CompiledChains:
+    """Column expressions for the cleaned values and the reject flag of a set of chains."""
     cleaned: dict[str, Column] = {}
     rejects: list[Column] = []
     for column, steps in chains.items():
@@ -189,6 +190,7 @@ def compile_chains(chains: Chains) -> CompiledChains:
 
 
 def cleaned_columns(df: DataFrame, compiled: CompiledChains) -> list[Column]:
+    """All columns of ``df``, with chain columns replaced by their cleaned values."""
     return [
         compiled.cleaned[c].alias(c) if c in compiled.cleaned else qcol(c) for c in df.columns
     ]

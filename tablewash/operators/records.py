@@ -60,6 +60,7 @@ SQL_TYPES = {"long": "bigint", "double": "double", "string": "string"}
 
 
 def layout_schema(layout: Layout) -> str:
+    """The Spark DDL schema of a record layout."""
     return ", ".join(f"`{n}` {SQL_TYPES[k]}" for n, k in layout)
 
 

@@ -22,46 +22,57 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "Copy of ") -> DataFrame:
+    """Distinct catalog entries whose name begins with ``prefix`` (case-sensitive)."""
     return K.by_prefix(_catalog(spark, data_dir), prefix)
 
 
 def catalog_allowed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct catalog entries of the five loadable MIME types."""
     return K.allowed_types(_catalog(spark, data_dir))
 
 
 def catalog_folders(spark: SparkSession, data_dir: str, mime_type: str = K.FOLDER_TYPE) -> DataFrame:
+    """Distinct catalog entries of one MIME type (folders by default), without the type."""
     return K.of_type(_catalog(spark, data_dir), mime_type)
 
 
 def catalog_first_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` smallest catalog ids with their names."""
     return K.first_n(_catalog(spark, data_dir), n)
 
 
 def catalog_lookup_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and type of every file id the change feed mentions (NULL when unlisted)."""
     return K.lookup(CH.changed_ids(_changes(spark, data_dir)), _catalog(spark, data_dir))
 
 
 def id_manifest_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comma-joined loadable ids per first-parent folder, or one 'ignore' row."""
     return K.id_manifests(_catalog(spark, data_dir))
 
 
 def drive_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries with missing, dangling, non-folder or several parents."""
     return K.orphans(_catalog(spark, data_dir))
 
 
 def duplicate_names_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names shared by several files in one folder."""
     return K.duplicate_names(_catalog(spark, data_dir))
 
 
 def catalog_full_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry's folder path, depth and the id where climbing stopped."""
     return K.full_paths(_catalog(spark, data_dir))
 
 
 def folder_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct files, files below and subfolders below every folder."""
     return K.tree_counts(_catalog(spark, data_dir))
 
 
 def change_feed_latest_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest change and the change count of every file id."""
     return CH.latest_per_file(_changes(spark, data_dir))
 
 
@@ -105,6 +116,7 @@ def land_changes(
 
 
 def land_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the loadable files changed since the cursor (from 0); the landing table."""
     out = new_folder(spark, "land_changed_files")
     cursor = CH.CursorStore(spark, f"{out}/cursor")
     landing = KeyedTable(f"{out}/landing", ["id"], buckets=16)

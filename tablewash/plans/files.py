@@ -40,6 +40,7 @@ def manifest_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per non-empty file: header columns, data record count, compressed flag."""
     return FS.header_layouts(_files(spark, data_dir))
 
 

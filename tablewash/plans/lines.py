@@ -26,6 +26,7 @@ class BudgetExceeded(RuntimeError):
 
 
 def text_lines_skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the person text files without each header line and empty lines."""
     return R.data_lines(read_table(spark, data_dir, "person_lines")).select("value")
 
 
@@ -43,6 +44,7 @@ def validate_lines_job(lines: DataFrame, layout: R.Layout, report: str, quaranti
 
 
 def person_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per data line of the person files: validity, file validity and typed fields."""
     out = new_folder(spark, "person_line_validation")
     lines = read_table(spark, data_dir, "person_lines")
     checked = validate_lines_job(lines, R.PERSON_LAYOUT, f"{out}/report", f"{out}/quarantine")
@@ -50,6 +52,7 @@ def person_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avocado_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per data line of the avocado files: field count, validity and file validity."""
     out = new_folder(spark, "avocado_line_validation")
     lines = read_table(spark, data_dir, "avocado_lines")
     fields = F.size(split_plain(F.col("value"))).cast("bigint").alias("fields")
@@ -90,6 +93,7 @@ def strict_load(
 
 
 def person_csv_load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the person files into a replaced table; the table after the job."""
     out = new_folder(spark, "person_csv_load_truncate")
     strict_load(
         read_table(spark, data_dir, "person_lines"),
@@ -101,6 +105,7 @@ def person_csv_load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_lines_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict person load cleansed with the rule table; the accepted table."""
     out = new_folder(spark, "person_lines_to_clean_table")
     rules = read_table(spark, data_dir, "cleansing_rules")
     strict_load(
@@ -113,6 +118,7 @@ def person_lines_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def avocado_csv_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict avocado load appended to a created table; the table after the job."""
     out = new_folder(spark, "avocado_csv_load_append")
     strict_load(
         read_table(spark, data_dir, "avocado_lines"),
@@ -134,6 +140,7 @@ def load_lines_with_quarantine(lines: DataFrame, layout: R.Layout, target: str,
 
 
 def avocado_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good avocado lines appended as typed rows, bad ones quarantined; the typed table."""
     out = new_folder(spark, "avocado_load_with_quarantine")
     lines = read_table(spark, data_dir, "avocado_lines")
     load_lines_with_quarantine(lines, R.SALES_LAYOUT, f"{out}/sales", f"{out}/quarantine")

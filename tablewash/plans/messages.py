@@ -27,18 +27,21 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table appended by the ingest stream over the whole topic."""
     out = new_folder(spark, "person_message_stream_ingest")
     _run(M.ingest(_topic(spark, data_dir), f"{out}/persons", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/persons")
 
 
 def person_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of messages the lenient parse drops, as streamed."""
     out = new_folder(spark, "person_message_rejects")
     _run(M.quarantine_rejects(_topic(spark, data_dir), f"{out}/rejects", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/rejects")
 
 
 def message_stream_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted table of the cleansing stream over the whole topic."""
     out = new_folder(spark, "message_stream_cleanse")
     rules = read_table(spark, data_dir, "cleansing_rules")
     _run(M.cleanse(_topic(spark, data_dir), rules, f"{out}/accepted", f"{out}/quarantined", f"{out}/checkpoint"))
@@ -46,6 +49,7 @@ def message_stream_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_message_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The de-duplicated table (one row per message id) after the stream."""
     out = new_folder(spark, "person_message_stream_dedup")
     _run(M.dedup(_topic(spark, data_dir), f"{out}/persons", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/persons").select(
@@ -54,6 +58,7 @@ def person_message_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def person_message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current record per person id after the upsert stream."""
     out = new_folder(spark, "person_message_upsert")
     _run(M.upsert_latest(_topic(spark, data_dir), f"{out}/persons", f"{out}/checkpoint", buckets=16))
     return spark.read.parquet(f"{out}/persons").select(
@@ -62,6 +67,7 @@ def person_message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_distinct_ids_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept deliveries and the estimated number of distinct ids over the stream."""
     out = new_folder(spark, "message_distinct_ids_approx")
     _run(M.distinct_ids(_topic(spark, data_dir), f"{out}/partials", f"{out}/checkpoint"))
     partials = batches.read_batched(spark, f"{out}/partials", "deliveries BIGINT, sketch BINARY")

@@ -84,33 +84,40 @@ def person_cleanse_config_json(spark: SparkSession, data_dir: str, config: str =
 
 
 def resolve_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule table resolved into one ordered chain per column."""
     return C.resolve_rule_table(read_table(spark, data_dir, "cleansing_rules"))
 
 
 def validate_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct rule row judged against the vocabulary and the people schema."""
     people_schema = read_table(spark, data_dir, "people").schema
     return C.validate_rule_table(read_table(spark, data_dir, "cleansing_rules"), people_schema)
 
 
 def rule_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resolved rule: rows reaching it, rows it changed, rows it rejected."""
     people = read_table(spark, data_dir, "people")
     chains = C.chains_from_table(read_table(spark, data_dir, "cleansing_rules"), people.schema)
     return C.rule_impact(people, chains)
 
 
 def trim_person_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People with leading and trailing whitespace stripped from the text columns."""
     return C.trim_columns(read_table(spark, data_dir, "people"), PERSON_TEXT_COLUMNS)
 
 
 def collapse_person_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People with whitespace runs collapsed and ends stripped in the text columns."""
     return C.collapse_columns(read_table(spark, data_dir, "people"), PERSON_TEXT_COLUMNS)
 
 
 def drop_people_containing(spark: SparkSession, data_dir: str, column: str = "Address", literal: str = "42") -> DataFrame:
+    """People except rows whose ``column`` contains ``literal`` (NULL kept)."""
     return C.drop_rows_containing(read_table(spark, data_dir, "people"), column, literal)
 
 
 def flag_people_containing(spark: SparkSession, data_dir: str, column: str = "Address", literal: str = "42") -> DataFrame:
+    """People with ``column`` replaced by 'FILTERED' where it contains ``literal``."""
     return C.flag_values_containing(read_table(spark, data_dir, "people"), column, literal)
 
 

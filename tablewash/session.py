@@ -39,6 +39,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -19,17 +19,20 @@ def _resolve(path: str):
 
 
 def exists(path: str) -> bool:
+    """Whether a file or folder exists."""
     filesystem, p = _resolve(path)
     return filesystem.get_file_info(p).type != pafs.FileType.NotFound
 
 
 def move(src: str, dst: str) -> None:
+    """Rename a file or folder (atomic where the file system renames atomically)."""
     filesystem, s = _resolve(src)
     _, d = _resolve(dst)
     filesystem.move(s, d)
 
 
 def delete_tree(path: str) -> None:
+    """Remove a file or folder the caller created."""
     filesystem, p = _resolve(path)
     info = filesystem.get_file_info(p)
     if info.type == pafs.FileType.Directory:
@@ -39,6 +42,7 @@ def delete_tree(path: str) -> None:
 
 
 def parent_and_name(path: str) -> tuple[str, str]:
+    """Split a path into its parent folder and last name."""
     trimmed = path.rstrip("/")
     cut = trimmed.rfind("/")
     return trimmed[:cut], trimmed[cut + 1:]
@@ -56,6 +60,7 @@ def list_data_files(folder: str) -> list[str]:
 
 
 def make_dirs(folder: str) -> None:
+    """Create a folder and its parents."""
     filesystem, p = _resolve(folder)
     filesystem.create_dir(p, recursive=True)
 

@@ -33,10 +33,12 @@ class TargetError(RuntimeError):
 
 
 def table_exists(path: str) -> bool:
+    """Whether a table folder exists at ``path``."""
     return fs.exists(path)
 
 
 def table_has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` exists and holds at least one row."""
     return fs.exists(path) and not spark.read.parquet(path).isEmpty()
 
 
@@ -78,15 +80,18 @@ def replace_folder(path: str, produce: Callable[[str], None]) -> None:
 
 
 def write_append(df: DataFrame, path: str, schema=None) -> None:
+    """Add rows to the table at ``path`` (created from ``schema`` when given and missing)."""
     _prepare(df, schema).write.mode("append").parquet(path)
 
 
 def write_truncate(df: DataFrame, path: str, schema=None) -> None:
+    """Replace the rows of the table at ``path``; a failed job keeps the old rows."""
     out = _prepare(df, schema)
     replace_folder(path, lambda stage: out.write.mode("errorifexists").parquet(stage))
 
 
 def write_if_empty(df: DataFrame, path: str, schema=None) -> None:
+    """Write rows only into a missing or empty table; refuse a table with rows."""
     spark = df.sparkSession
     if table_has_rows(spark, path):
         raise TargetError(f"target {path} already has rows")
@@ -99,6 +104,7 @@ def write_if_empty(df: DataFrame, path: str, schema=None) -> None:
 
 
 def target_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema of the existing table at ``path``; fails when it is missing."""
     if not fs.exists(path):
         raise TargetError(f"target {path} does not exist")
     return spark.read.parquet(path).schema
