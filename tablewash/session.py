@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging areas and job outputs."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session exposes no SparkContext; the
+        # setting must then come from the session configuration.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
