@@ -170,6 +170,23 @@ def lenient_rejects(values: DataFrame, value: str = "value") -> DataFrame:
     return values.filter(parse_long(F.get(split_plain(F.col(value)), 0)).isNull())
 
 
+def reject_kinds(rejects: DataFrame, value: str = "value") -> DataFrame:
+    """Rejected messages counted by kind: ``empty``, ``header`` (first field
+    is ``ID`` in any case), ``overflow`` (an integer beyond 64 bits) or
+    ``not_integer``."""
+    from tablewash.functions.numbers import INTEGER_PATTERN
+    from tablewash.functions.text import strip_py
+
+    first = F.get(split_plain(F.col(value)), 0)
+    kind = (
+        F.when(F.col(value) == "", F.lit("empty"))
+        .when(F.lower(strip_py(first)) == "id", F.lit("header"))
+        .when(first.rlike(INTEGER_PATTERN), F.lit("overflow"))
+        .otherwise(F.lit("not_integer"))
+    )
+    return rejects.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("deliveries"))
+
+
 def parse_csv_exact(lines: DataFrame, layout: Layout) -> DataFrame:
     """RFC 4180 lines with exactly the layout's field count; empty fields load as NULL."""
     passthrough = ["file_name", "line_no", "value"]

@@ -74,6 +74,11 @@ def message_distinct_ids_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return M.distinct_id_totals(partials)
 
 
+def message_reject_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries the lenient parse drops, per kind of reject."""
+    return R.reject_kinds(R.lenient_rejects(read_table(spark, data_dir, "person_messages")))
+
+
 def person_messages_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the lenient parse (the same rows the stream appends)."""
     return R.parse_lenient(read_table(spark, data_dir, "person_messages"), R.PERSON_LAYOUT).select(
@@ -99,6 +104,15 @@ PERSON_MESSAGE_REJECTS_SQL = f"""
 SELECT message_id, publish_time, value FROM ({_PARSED_MESSAGES}) WHERE ID IS NULL
 """
 
+MESSAGE_REJECT_KINDS_SQL = f"""
+SELECT CASE WHEN value = '' THEN 'empty'
+            WHEN lower(regexp_replace(p[1], '^{_WS}+|{_WS}+$', '', 'g')) = 'id' THEN 'header'
+            WHEN regexp_full_match(p[1], '{_WS}*[+-]?[0-9]+{_WS}*') THEN 'overflow'
+            ELSE 'not_integer' END AS kind,
+       count(*) AS deliveries
+FROM ({_PARSED_MESSAGES}) WHERE ID IS NULL GROUP BY 1
+"""
+
 PERSON_MESSAGE_STREAM_DEDUP_SQL = f"""
 SELECT DISTINCT message_id, publish_time, ID, p[2] AS FirstName, p[3] AS LastName, p[4] AS Address
 FROM ({_PARSED_MESSAGES}) WHERE ID IS NOT NULL
