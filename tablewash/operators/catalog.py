@@ -280,3 +280,21 @@ def landing_rows(catalog: DataFrame, blobs: DataFrame, types: list[str] = LOADAB
 def missing_bytes(catalog: DataFrame, blobs: DataFrame, types: list[str] = LOADABLE_TYPES) -> DataFrame:
     """Loadable files without stored bytes."""
     return allowed_types(catalog, types).join(blobs.select("id"), "id", "left_anti")
+
+
+def landing_report(catalog: DataFrame, blobs: DataFrame, types: list[str] = LOADABLE_TYPES) -> DataFrame:
+    """Per first-parent folder: loadable files listed, those with stored bytes
+    (landed) and those without."""
+    selected = distinct_entries(
+        catalog.filter(F.col("mimeType").isin(types)).select("id", first_parent().alias("folder_id"))
+    )
+    stored = blobs.select("id", F.lit(True).alias("__stored"))
+    return (
+        selected.join(stored, "id", "left")
+        .groupBy("folder_id")
+        .agg(
+            F.count(F.lit(1)).alias("listed"),
+            F.count_if(F.col("__stored").isNotNull()).alias("landed"),
+            F.count_if(F.col("__stored").isNull()).alias("missing_bytes"),
+        )
+    )

@@ -98,6 +98,11 @@ def drive_files_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/landing")
 
 
+def file_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folder: loadable files listed, landed (bytes stored) and missing their bytes."""
+    return K.landing_report(_catalog(spark, data_dir), read_table(spark, data_dir, "file_blobs"))
+
+
 def land_changes(
     changes: DataFrame, catalog: DataFrame, blobs: DataFrame, cursor: CH.CursorStore, landing: KeyedTable
 ) -> tuple[int, int]:
@@ -197,6 +202,12 @@ DRIVE_FILES_LANDING_SQL = f"""
 SELECT e.id, 'processed_file_' || e.name AS staged_name, e.mimeType, b.content
 FROM {_ENTRIES} e JOIN file_blobs b ON b.id = e.id WHERE e.mimeType IN {_LOADABLE}
 """
+FILE_LANDING_REPORT_SQL = f"""
+SELECT CASE WHEN len(e.parents) > 0 THEN e.parents[1] END AS folder_id, count(*) AS listed,
+       count(b.id) AS landed, count(*) - count(b.id) AS missing_bytes
+FROM {_ENTRIES} e LEFT JOIN file_blobs b ON b.id = e.id WHERE e.mimeType IN {_LOADABLE} GROUP BY 1
+"""
+
 LAND_CHANGED_FILES_SQL = f"""
 WITH l AS (
   SELECT fileId AS id, max(seq) AS seq, arg_max(removed, seq) AS removed
