@@ -34,6 +34,7 @@ from tablewash.functions.delimited import (
     unquote_csv,
 )
 from tablewash.functions.numbers import parse_double, parse_long
+from tablewash.operators.common import keep_filters_above
 
 Layout = list[tuple[str, str]]
 
@@ -159,7 +160,7 @@ def parse_lenient(values: DataFrame, layout: Layout, value: str = "value") -> Da
     """
     passthrough = list(values.columns)
     split = values.select(*passthrough, split_plain(F.col(value)).alias("__parts"))
-    typed = _typed_step(split, layout, "__parts", passthrough)
+    typed = keep_filters_above(_typed_step(split, layout, "__parts", passthrough))
     return typed.filter(F.col("__t0").isNotNull()).select(
         *passthrough, *[F.col(f"__t{i}").alias(n) for i, (n, _) in enumerate(layout)]
     )
