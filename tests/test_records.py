@@ -137,3 +137,9 @@ def test_rename_select(spark):
     df = spark.createDataFrame([("1", "Lee", "x")], "ID STRING, LAST_NAME STRING, PHONE STRING")
     out = R.rename_select(df, {"ID": "ID", "LAST_NAME": "LastName", "ADDR": "Address"})
     assert out.columns == ["ID", "LastName"] and out.collect()[0] == ("1", "Lee")
+
+
+def test_lenient_parse_runs_once_under_its_filter(spark):
+    msgs = spark.createDataFrame([("1,a,b,c",), ("x",)], "value STRING")
+    plan = R.parse_lenient(msgs, R.PERSON_LAYOUT)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
