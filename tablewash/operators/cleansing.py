@@ -34,6 +34,7 @@ from tablewash.functions.rules import (
     RuleStep,
 )
 from tablewash.functions.text import strip_py
+from tablewash.operators.common import keep_filters_above
 
 Chains = dict[str, list[RuleStep]]
 
@@ -196,10 +197,38 @@ def cleaned_columns(df: DataFrame, compiled: CompiledChains) -> list[Column]:
     ]
 
 
+def _filters_see_rewrites(chains: Chains) -> bool:
+    """Whether some filter tests a value that earlier rules rewrote."""
+    for steps in chains.values():
+        rewritten = False
+        for s in steps:
+            if s.rule.kind == FILTER and rewritten:
+                return True
+            rewritten = rewritten or s.rule.kind != FILTER
+    return False
+
+
 def cleanse_accepted(df: DataFrame, chains: Chains) -> DataFrame:
-    """Rows no filter rejects, with every rule applied."""
+    """Rows no filter rejects, with every rule applied.
+
+    When a filter tests rewritten values, the rewrites are computed once
+    behind :func:`keep_filters_above` instead of being copied into the
+    filter; filters on values as read stay simple enough to reach the scan.
+    """
     compiled = compile_chains(chains)
-    return df.filter(~compiled.reject).select(*cleaned_columns(df, compiled))
+    if not _filters_see_rewrites(chains):
+        return df.filter(~compiled.reject).select(*cleaned_columns(df, compiled))
+    names = {c: f"__clean{i}" for i, c in enumerate(compiled.cleaned)}
+    evaluated = keep_filters_above(
+        df.select(
+            *[qcol(c) for c in df.columns if c not in names],
+            *[compiled.cleaned[c].alias(n) for c, n in names.items()],
+            compiled.reject.alias("__reject"),
+        )
+    )
+    return evaluated.filter(~F.col("__reject")).select(
+        *[F.col(names[c]).alias(c) if c in names else qcol(c) for c in df.columns]
+    )
 
 
 def cleanse_rejected(df: DataFrame, chains: Chains) -> DataFrame:
@@ -216,18 +245,24 @@ def cleanse_sides(df: DataFrame, chains: Chains) -> DataFrame:
     """Every row once, tagged with its side: cleaned if accepted, original if rejected.
 
     Writing this frame partitioned by ``__side`` produces both outputs in one
-    pass over the input, with no persist and no shuffle.
+    pass over the input, with no persist and no shuffle.  Cleaned values and
+    the reject flag are computed once per row, then each column picks its
+    side's value.
     """
     compiled = compile_chains(chains)
-    reject = compiled.reject
+    names = {c: f"__clean{i}" for i, c in enumerate(compiled.cleaned)}
+    evaluated = df.select(
+        *[qcol(c) for c in df.columns],
+        *[compiled.cleaned[c].alias(n) for c, n in names.items()],
+        compiled.reject.alias("__reject"),
+    )
+    reject = F.col("__reject")
     cols = [
-        F.when(reject, qcol(c)).otherwise(compiled.cleaned[c]).alias(c)
-        if c in compiled.cleaned
-        else qcol(c)
+        F.when(reject, qcol(c)).otherwise(F.col(names[c])).alias(c) if c in names else qcol(c)
         for c in df.columns
     ]
     side = F.when(reject, F.lit(QUARANTINED)).otherwise(F.lit(ACCEPTED)).alias(SIDE)
-    return df.select(*cols, side)
+    return evaluated.select(*cols, side)
 
 
 def rule_impact(df: DataFrame, chains: Chains) -> DataFrame:
