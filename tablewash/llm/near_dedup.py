@@ -159,28 +159,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = buckets.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter(
         "pivot < last").drop("last")
     members = staged(buckets.join(shared, "band"), "buckets")
-    signs = heads.select("node", F.struct(*PLANES).alias("sign"))
+    involved = members.select(F.col("node").alias("id")).distinct()
+    signs = staged(heads.select("node", F.struct("n_shingles", *PLANES).alias("sign")).join(
+        involved, F.col("node") == F.col("id"), "left_semi"), "signs")
 
     def likely(pairs: DataFrame) -> DataFrame:
-        """Candidate pairs that the packed signatures don't rule out."""
-        close = estimated_similarity("x", "y") >= percent / 100 - SLACK
-        return pairs.distinct().join(signs.select(F.col("node").alias("a"), F.col("sign").alias("x")), "a").join(
-            signs.select(F.col("node").alias("b"), F.col("sign").alias("y")), "b").filter(close).select("a", "b")
+        """Pairs ``a, b`` with signatures ``x, y`` that sizes and packed bits don't rule out, once each."""
+        ratio = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
+        return pairs.filter(ratio & (estimated_similarity("x", "y") >= percent / 100 - SLACK)).select("a", "b").distinct()
 
-    involved = members.select(F.col("node").alias("id")).distinct()
     bodies = staged(texts.join(involved, "id", "left_semi"), "bodies")
-    first = staged(confirmed_links(
-        likely(members.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))),
-        bodies, length, percent), "confirmed")
+    stars = members.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    stars = stars.join(signs.select(F.col("node").alias("a"), F.col("sign").alias("x")), "a").join(
+        signs.select(F.col("node").alias("b"), F.col("sign").alias("y")), "b")
+    first = staged(confirmed_links(likely(stars), bodies, length, percent), "confirmed")
     groups = connected_components(first)
 
-    # What the smallest document of a bucket didn't reach meets the other members.
-    placed = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    # What the smallest document of a bucket didn't reach meets the other members.  Their signatures
+    # are compared inside the join, which hands on only the pairs that may be similar enough.
+    placed = members.join(signs, "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     pivots = groups.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_group"))
     apart = placed.join(pivots, "pivot", "left").filter(F.col("group") != F.coalesce("pivot_group", "pivot"))
-    others = placed.select("band", F.col("node").alias("other"), F.col("group").alias("other_group"))
-    left = apart.join(others, "band").filter("group <> other_group and other <> pivot").select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    others = placed.select("band", F.col("node").alias("other"), F.col("group").alias("other_group"), F.col("sign").alias("y"))
+    left = apart.withColumnRenamed("sign", "x").join(others, "band").filter(
+        "group <> other_group and other <> pivot").withColumns({"a": F.least("node", "other"), "b": F.greatest("node", "other")})
     second = confirmed_links(likely(left), bodies, length, percent)
     groups = connected_components(first.unionByName(second))
 

@@ -91,11 +91,11 @@ class Words:
         return span_hashes(self.data, self.starts, self.ends)
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Cut every text at runs of ASCII white space; ``lower`` folds A-Z only."""
+def split_words(column: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Cut every text at runs of ``gaps`` bytes (ASCII white space); ``lower`` folds A-Z only."""
     data, cuts = text_bytes(column)
     solid = np.empty(len(data) + 1, dtype=bool)
-    np.logical_not(_SPACE[data], out=solid[:-1])
+    np.logical_not(gaps[data], out=solid[:-1])
     solid[-1] = False
     before = np.empty(len(data) + 1, dtype=bool)  # the previous byte belongs to a word of the same text
     before[0] = False
