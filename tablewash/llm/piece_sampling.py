@@ -38,6 +38,12 @@ _SPACE = 0x20
 class Pieces:
     """A vocabulary as arrays: piece bytes (with plain spaces), weights, and a byte trie."""
 
+    def steps(self) -> np.ndarray:
+        """The trie as a table: ``node * 256 + byte`` gives the next node, or 0."""
+        table = np.zeros(len(self.piece) * 256, dtype=np.uint16 if len(self.piece) < 1 << 16 else np.int32)
+        table[self.arcs] = self.after
+        return table
+
     blob: np.ndarray      # bytes of all pieces, one after the other
     cuts: np.ndarray      # where each piece starts in it
     arcs: np.ndarray      # sorted ``node * 256 + byte``
@@ -89,7 +95,7 @@ class Lattice:
     Nodes are the byte positions after each byte; every edge is a piece.
     """
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pieces):
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pieces, steps: np.ndarray):
         lengths = ends - starts
         base = np.cumsum(lengths) - lengths
         offset = np.arange(lengths.sum()) - np.repeat(base, lengths)
@@ -103,10 +109,9 @@ class Lattice:
         width = np.where(text < 0x80, 1, np.where(text >= 0xF0, 4, np.where(text >= 0xE0, 3, 2)))
         at, node = at[~covered], node[~covered]
         while len(at):
-            key = node * 256 + text[at + size]
-            arc = np.minimum(np.searchsorted(pieces.arcs, key), len(pieces.arcs) - 1)
-            ok = pieces.arcs[arc] == key
-            at, node, size = at[ok], pieces.after[arc[ok]], size + 1
+            node = steps[node * 256 + text[at + size]].astype(np.int64)
+            ok = node > 0
+            at, node, size = at[ok], node[ok], size + 1
             whole = pieces.piece[node] >= 0
             found.append((at[whole], pieces.piece[node[whole]], size))
             alone[at[whole & (width[at] == size)]] = True
@@ -122,7 +127,7 @@ class Lattice:
         end = begin + size
         # Filter forwards: all edges that end at the same distance from their word's start go together.
         step = offset[end - 1]
-        order = np.lexsort((end, step))
+        order = np.argsort((step * (len(text) + 1) + end) * 256 + np.minimum(size, 255))
         begin, end, label, step = begin[order], end[order], label[order], step[order]
         total = np.zeros(len(text) + 1)          # log weight of all paths to the position after each byte
         chance = np.empty(len(begin))
@@ -141,7 +146,7 @@ class Lattice:
             total[end[a:b][group]] = top + np.log(sums)
             chance[a:b] = share / np.repeat(sums, sizes)
         # For sampling: edges by end position, with running probabilities that start at the position's number.
-        order = np.argsort(end, kind="stable")
+        order = np.argsort(end - 0.9 * chance + 1e-5 * np.minimum(end - begin, 255))
         self.begin, self.label, ends = begin[order], label[order], end[order]
         running = np.cumsum(chance[order])
         opens = np.searchsorted(ends, np.arange(len(text) + 2))
@@ -151,22 +156,30 @@ class Lattice:
         self.base, self.end = base, base + lengths
 
     def sample(self, word: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Draw a path for every occurrence (word index and random key): occurrence and piece, in text order."""
-        which, at, turn, drawn = np.arange(len(word)), self.end[word], 0, []
+        """Draw a path for every occurrence (word index and random key).
+
+        Returns all pieces in text order, and where each occurrence starts among them.
+        """
+        which, at, drawn = np.arange(len(word)), self.end[word], []
+        length = np.zeros(len(word), dtype=np.int64)
         while len(which):
-            u = (mix(key[which] + np.uint64(turn)) >> np.uint64(11)).astype(np.float64) / (1 << 53)
-            edge = np.searchsorted(self.running, at + u, side="right")
-            edge = np.clip(edge, self.opens[at], self.opens[at + 1] - 1)
+            u = at + (mix(key[which] + np.uint64(len(drawn))) >> np.uint64(11)).astype(np.float64) / (1 << 53)
+            edge, last = self.opens[at], self.opens[at + 1] - 1
+            look = np.flatnonzero((u >= self.running[edge]) & (edge < last))
+            while len(look):  # likely edges come first, so few draws look far
+                edge[look] += 1
+                look = look[(u[look] >= self.running[edge[look]]) & (edge[look] < last[look])]
             drawn.append((which, self.label[edge]))
+            length[which] += 1
             at = self.begin[edge]
             go = at > self.base[word[which]]
-            which, at, turn = which[go], at[go], turn + 1
-        if not drawn:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        of, label = (np.concatenate([d[i] for d in drawn]) for i in range(2))
-        turn = np.repeat(np.arange(len(drawn)), [len(d[0]) for d in drawn])
-        order = np.lexsort((-turn, of))
-        return of[order], label[order]
+            which, at = which[go], at[go]
+        # The walk went from each word's end to its start.
+        ends = np.cumsum(length)
+        label = np.empty(int(length.sum()), dtype=np.int64)
+        for turn, (of, drew) in enumerate(drawn):
+            label[ends[of] - 1 - turn] = drew
+        return label, np.concatenate([[0], ends])
 
 
 def _units(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,7 +192,7 @@ def _units(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, np.append(starts[1:], len(data))[:len(starts)], np.searchsorted(starts, cuts)
 
 
-def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces, steps: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts, and where each text starts among them."""
     data, cuts = text_bytes(texts)
     starts, ends, first = _units(data, cuts)
@@ -187,8 +200,9 @@ def sample_pieces(texts: pa.Array, keys: np.ndarray, pieces: Pieces) -> tuple[np
     place = np.arange(len(starts)) - np.repeat(first[:-1], counts)
     draws = mix(np.repeat(mix(keys), counts) + place.astype(np.uint64) * np.uint64(1 << 32))
     _, one, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    of, label = Lattice(data, starts[one], ends[one], pieces).sample(word, draws)
-    return label, np.searchsorted(of, first)
+    lattice = Lattice(data, starts[one], ends[one], pieces, pieces.steps() if steps is None else steps)
+    label, opens = lattice.sample(word, draws)
+    return label, opens[first]
 
 
 def decode(ids: np.ndarray, cuts: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -201,9 +215,10 @@ def decode(ids: np.ndarray, cuts: np.ndarray, pieces: Pieces) -> tuple[np.ndarra
 
 def _encode(pieces: Pieces):
     def run(batches):
+        steps = pieces.steps()
         for batch in in_slices(batches, "text", 2 << 20):
             keys = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
-            ids, cuts = sample_pieces(batch.column(2), keys, pieces)
+            ids, cuts = sample_pieces(batch.column(2), keys, pieces, steps)
             back, where = decode(ids, cuts, pieces)
             data, given = text_bytes(batch.column(2))
             if not (np.array_equal(back, data) and np.array_equal(where, given)):

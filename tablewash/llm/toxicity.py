@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewash.llm.samples import fold, per_label
 from tablewash.llm.staging import staged
@@ -223,8 +224,8 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray, pull: float = 0.3) -> tup
 def count_clauses(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per row of ``id, text``, the number of clauses of each of ``KINDS``."""
     lower = rows.select("id", F.lower("text").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return lower.mapInArrow(_count_clauses(lexicon), f"id {kind}, " + ", ".join(f"{k} long" for k in KINDS))
+    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), *(T.StructField(k, T.LongType()) for k in KINDS)])
+    return lower.mapInArrow(_count_clauses(lexicon), schema)
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -233,7 +234,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
 
     Terms and weights are learned from ``labelled`` (``id_col, text_col,
     toxic``): about ``per_class`` toxic and as many harmless rows.  Without
-    labels the general words and default weights apply.
+    labels the general words and default weights apply.  ``id_col`` may be a
+    struct of all columns, which then pass through.
 
     Returns ``id_col, score, predicted`` and the clause counts, one row per
     input row.  Null and empty texts have no clauses and score low.
