@@ -7,11 +7,11 @@
    candidates.  Of the minima only the low ``BITS`` bits are kept, packed into
    64-bit planes; bit counts of their differences estimate the similarity of a
    candidate pair, corrected for bits that agree by chance.
-3. Within a band's bucket every document is first compared with the bucket's
-   smallest only, which is enough for a group of near copies and linear in its
-   size.  Documents that this leaves outside the smallest one's component are
-   then compared with the rest of the bucket, so no link between components is
-   missed.
+3. Within a band's bucket every document is first compared with one drawn
+   member only, another one in each bucket.  That is linear in the bucket's size
+   and joins nearly all of a group of near copies.  Documents that this leaves
+   outside the drawn member's component are then compared with the rest of the
+   bucket, so no link between components is missed.
 4. A pair is linked only when its full shingle sets confirm the similarity.
    Components of links are the groups of near duplicates.
 
@@ -156,8 +156,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = rows.filter("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("node"))
     heads = rows.join(classes.select("node", *sets), [*sets]).filter("id = node").dropDuplicates(["node", *sets])
     buckets = staged(heads.select("node", F.explode("bands").alias("band")), "bands")
-    shared = buckets.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter(
-        "pivot < last").drop("last")
+    drawn = F.min_by("node", F.xxhash64("node", "band"))
+    shared = buckets.groupBy("band").agg(drawn.alias("pivot"), F.min("node").alias("first"), F.max("node").alias("last")).filter(
+        "first < last").select("band", "pivot")
     members = staged(buckets.join(shared, "band"), "buckets")
     involved = members.select(F.col("node").alias("id")).distinct()
     signs = staged(heads.select("node", F.struct("n_shingles", *PLANES).alias("sign")).join(
@@ -169,13 +170,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pairs.filter(ratio & (estimated_similarity("x", "y") >= percent / 100 - SLACK)).select("a", "b").distinct()
 
     bodies = staged(texts.join(involved, "id", "left_semi"), "bodies")
-    stars = members.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    stars = members.filter("node <> pivot").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
     stars = stars.join(signs.select(F.col("node").alias("a"), F.col("sign").alias("x")), "a").join(
         signs.select(F.col("node").alias("b"), F.col("sign").alias("y")), "b")
     first = staged(confirmed_links(likely(stars), bodies, length, percent), "confirmed")
     groups = connected_components(first)
 
-    # What the smallest document of a bucket didn't reach meets the other members.  Their signatures
+    # What the drawn member of a bucket didn't reach meets the other members.  Their signatures
     # are compared inside the join, which hands on only the pairs that may be similar enough.
     placed = members.join(signs, "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     pivots = groups.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_group"))
