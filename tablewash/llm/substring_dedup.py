@@ -25,7 +25,6 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,7 +153,7 @@ def _extend(length: int):
 
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(words.counts.astype(np.int64)), pa.array(gone.astype(np.int64)), pa.array(digests),
-                pc.if_else(pa.array(waits), batch.column(1), pa.scalar(None, batch.column(1).type)),
+                batch.column(1).take(pa.array(np.arange(batch.num_rows), mask=~waits)),
                 listed(settled, w.start, pa.int32()), listed(pending, w.hash.view(np.int64), pa.int64())], names)
 
     return run
