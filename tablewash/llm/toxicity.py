@@ -36,7 +36,7 @@ OTHER, INSULT, THREAT, TARGET, NOT, SAID, END, DENIED, QUOTED = range(9)
 #: What a clause can be; the transducers emit these at its end.
 KINDS = ["aimed", "insult", "threat", "denied", "quoted"]
 #: Weight of each kind before any labels are seen, and of a text without any.
-DEFAULT_WEIGHTS, DEFAULT_BIAS = np.array([4.0, 3.0, 4.0, 0.5, 0.5]), -3.0
+DEFAULT_WEIGHTS, DEFAULT_BIAS = np.array([4.0, 3.5, 4.0, 0.5, 0.5]), -2.0
 
 WORDS = {
     INSULT: "idiot moron imbecile scum trash loser worthless pathetic disgusting stupid filth vermin bastard "
