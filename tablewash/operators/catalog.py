@@ -62,21 +62,8 @@ def lookup(ids: DataFrame, catalog: DataFrame, id_column: str = "fileId") -> Dat
 
 
 def first_n(catalog: DataFrame, n: int = 10) -> DataFrame:
-    """The n smallest ids in binary order, with their names.
-
-    A distributed top-k (each task keeps its m smallest rows) replaces a
-    shuffle of every id: listing copies can only crowd out distinct ids, so
-    m starts at 2n and doubles until the candidates hold n distinct ids or
-    all rows.
-    """
-    rows = catalog.select("id", "name")
-    m = 2 * n
-    while True:
-        candidates = rows.orderBy("id").limit(m)
-        distinct = candidates.dropDuplicates(["id"])
-        if distinct.count() >= n or candidates.count() < m:
-            return distinct.orderBy("id").limit(n)
-        m *= 2
+    """The n smallest ids in binary order, with their names (of copies, the smallest name)."""
+    return catalog.groupBy("id").agg(F.min("name").alias("name")).orderBy("id").limit(n)
 
 
 def id_manifests(catalog: DataFrame, types: list[str] = LOADABLE_TYPES, empty_marker: str = "ignore") -> DataFrame:

@@ -38,10 +38,6 @@ from tablewash.operators.common import keep_filters_above
 
 Chains = dict[str, list[RuleStep]]
 
-# A resolved rule table is collected to the driver; refuse absurd sizes
-# instead of building a giant expression tree.
-MAX_RULES = 10_000
-
 
 def rule_name_and_arg(func_name: Column) -> tuple[Column, Column]:
     """Split a FuncName column at its first colon into stripped (rule, arg)."""
@@ -127,13 +123,11 @@ def chains_from_table(
         .select("ColName", "Order", "FuncName", "problem")
     )
     resolved = resolve_rule_table(rules).select("ColName", "Order", "FuncName", F.lit(None).cast("string").alias("problem"))
-    rows = problems.unionByName(resolved).limit(2 * MAX_RULES + 1).collect()
+    rows = problems.unionByName(resolved).collect()  # configuration: a few rules per column
     bad = [r for r in rows if r.problem is not None]
     if bad:
         listed = ", ".join(f"{r.ColName}/{r.Order}/{r.FuncName!r}: {r.problem}" for r in bad[:20])
         raise RuleError(f"invalid rules: {listed}")
-    if len(rows) > MAX_RULES:
-        raise RuleError(f"more than {MAX_RULES} resolved rules; refusing to compile them")
     chains: Chains = {}
     for r in sorted(rows, key=lambda r: (r.ColName, r.Order)):
         chains.setdefault(r.ColName, []).append(registry.step(r.ColName, r.Order, r.FuncName))

@@ -22,8 +22,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "person_csv_files")
 
 
-# The glob selecting the person CSV files (plain and gzip-compressed).
-PERSON_CSV_PATTERN = "**/*.csv*"
+# Every file of the table, whatever its extension and case.
+PERSON_CSV_PATTERN = "**"
 
 
 def compressed_file_lines(spark: SparkSession, data_dir: str, pattern: str = PERSON_CSV_PATTERN) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,7 +40,14 @@ def table_exists(path: str) -> bool:
 
 def table_has_rows(spark: SparkSession, path: str) -> bool:
     """Whether the table at ``path`` exists and holds at least one row."""
-    return fs.exists(path) and not spark.read.parquet(path).isEmpty()
+    if not fs.exists(path):
+        return False
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without data files
+            return False
+        raise
 
 
 def _prepare(df: DataFrame, schema) -> DataFrame:

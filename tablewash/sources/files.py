@@ -19,6 +19,7 @@ multi-line CSV input; large uncompressed line files are better read with
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import re
 import zlib
@@ -125,7 +126,7 @@ def expand_manifest(manifest: DataFrame, files: DataFrame, partitions: int | Non
     leaf_regex = F.concat(
         F.lit("^"),
         F.regexp_replace(
-            F.regexp_replace(F.regexp_replace("__leaf", r"([.+()^$|\\])", r"\\$1"), r"\*", "[^/]*"),
+            F.regexp_replace(F.regexp_replace(F.regexp_replace("__leaf", r"([.+()^$|\\])", r"\\$1"), r"\[!", "[^"), r"\*", "[^/]*"),
             r"\?",
             "[^/]",
         ),
@@ -142,16 +143,20 @@ def expand_manifest(manifest: DataFrame, files: DataFrame, partitions: int | Non
     return matched.repartition(partitions, "file_name") if partitions else matched.repartition("file_name")
 
 
+_INFLATE = {".gz": gzip.decompress, ".bz2": bz2.decompress}
+_UNSUPPORTED = [".zip", ".zst", ".xz", ".lz4", ".snappy", ".7z"]
+
+
 @F.pandas_udf(T.BinaryType())
 def _inflate(names: pd.Series, contents: pd.Series) -> pd.Series:
-    """gzip-decompress the contents of ``.gz`` files (Arrow batches)."""
+    """Decompress whole files by extension (Arrow batches); a damaged file fails by name."""
     def one(name, data):
-        if data is None or name is None or not name.lower().endswith(".gz"):
-            return data
-        try:
-            return gzip.decompress(bytes(data))
-        except (OSError, EOFError, zlib.error):
+        if data is None:
             return None
+        try:
+            return _INFLATE[name[name.rindex("."):].lower()](bytes(data))
+        except (OSError, EOFError, ValueError, zlib.error) as error:
+            raise ValueError(f"damaged compressed file {name}: {error}") from error
 
     return pd.Series([one(n, d) for n, d in zip(names, contents)], dtype=object)
 
@@ -159,14 +164,23 @@ def _inflate(names: pd.Series, contents: pd.Series) -> pd.Series:
 def decompressed(files: DataFrame) -> DataFrame:
     """File table with ``content`` inflated by extension and ``compressed`` flagged.
 
-    Only ``.gz`` files pass through Python; the others stay in the JVM.
+    ``.gz`` and ``.bz2`` files pass through Python; the others stay in the JVM.
+    A damaged file, or one of another compression type, fails the job with its
+    name, so that no records are lost unnoticed.
     """
-    gz = F.lower("file_name").endswith(".gz")
-    packed = files.filter(gz).select(
+    name = F.lower(F.coalesce("file_name", F.lit("")))
+    packed = F.lit(False)
+    for end in _INFLATE:
+        packed = packed | name.endswith(end)
+    refused = F.lit(False)
+    for end in _UNSUPPORTED:
+        refused = refused | name.endswith(end)
+    content = F.when(refused, F.raise_error(F.concat(F.lit("unsupported compression: "), "file_name")).cast("binary")).otherwise(F.col("content"))
+    inflated = files.filter(packed).select(
         "file_name", _inflate(F.col("file_name"), F.col("content")).alias("content"), F.lit(True).alias("compressed")
     )
-    plain = files.filter(~gz).select("file_name", "content", F.lit(False).alias("compressed"))
-    return plain.unionByName(packed)
+    plain = files.filter(~packed).select("file_name", content.alias("content"), F.lit(False).alias("compressed"))
+    return plain.unionByName(inflated)
 
 
 def _text(content: Column) -> Column:
