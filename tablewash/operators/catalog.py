@@ -135,10 +135,31 @@ def ancestry(catalog: DataFrame, checkpoint_rounds: bool = True, carry: tuple[st
     ``top_id`` (the unlisted parent where climbing stopped, NULL at a NULL
     parent, or the first revisited id on a cycle) and ``cycle``.
     Pointer jumping: each round joins every unfinished chain with the chain
-    of its current end, doubling the climbed distance.  Columns named in
-    ``carry`` are passed through from each entry.
+    of its current end, doubling the climbed distance.  Only entries that hold
+    others climb; all others take over the chain of their parent in one join.
+    Columns named in ``carry`` are passed through from each entry.
     """
     entries = distinct_entries(catalog.select("id", "name", first_parent().alias("parent"), *carry))
+    holding = entries.select(F.col("parent").alias("id")).distinct()
+    holders = _climb(entries.join(holding, "id", "left_semi"), checkpoint_rounds, carry)
+    above = holders.select(
+        F.col("id").alias("parent"), F.col("ids").alias("p_ids"), F.col("names").alias("p_names"),
+        F.col("top_id").alias("p_top"), F.col("cycle").alias("p_cycle"),
+    )
+    others = entries.join(holding, "id", "left_anti").join(above, "parent", "left")
+    nothing = F.array().cast("array<string>")
+    return holders.unionByName(others.select(
+        "id",
+        *carry,
+        F.concat(F.array("id"), F.coalesce("p_ids", nothing)).alias("ids"),
+        F.concat(F.array("name"), F.coalesce("p_names", nothing)).alias("names"),
+        F.when(F.col("p_ids").isNull(), F.col("parent")).otherwise(F.col("p_top")).alias("top_id"),
+        F.coalesce("p_cycle", F.lit(False)).alias("cycle"),
+    ))
+
+
+def _climb(entries: DataFrame, checkpoint_rounds: bool, carry: tuple[str, ...]) -> DataFrame:
+    """The chains of ``entries`` (``id, name, parent``), found by pointer jumping."""
     listed = entries.select(F.col("id").alias("parent"), F.lit(True).alias("parent_listed"))
     start = entries.join(listed, "parent", "left").select(
         "id",

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tablewash.sinks import fs
 from tablewash.sinks.tables import write_truncate
 
+#: Partition column of polled changes: the cursor that the poll started from.
+POLL = "after"
+
 
 class CursorStore:
     """A saved feed position, kept as a one-row table (replaced atomically)."""
@@ -54,17 +57,19 @@ def changed_ids(changes: DataFrame) -> DataFrame:
 
 
 def poll(changes: DataFrame, cursor: CursorStore, output: str) -> tuple[int, int]:
-    """Append the changes after the saved cursor (non-NULL fileIds) to ``output``
+    """Add the changes after the saved cursor (non-NULL fileIds) to ``output``
     and advance the cursor.  Returns (old cursor, new cursor).
 
-    The new cursor is the greatest seq read, NULL fileIds included; it is
-    saved only after the output is written.
+    The new cursor is the greatest seq present at the start, NULL fileIds
+    included; changes that arrive meanwhile wait for the next poll.  It is saved
+    only after the output is written, and a poll repeated from the same cursor
+    replaces its own part of the output.
     """
     start = cursor.load()
-    after = changes.filter(F.col("seq") > start)
-    after.filter(F.col("fileId").isNotNull()).select("seq", "fileId").write.mode("append").parquet(output)
-    top = after.agg(F.max("seq")).first()[0]
+    top = changes.filter(F.col("seq") > start).agg(F.max("seq")).first()[0]
     new = start if top is None else top
+    found = changes.filter((F.col("seq") > start) & (F.col("seq") <= new) & F.col("fileId").isNotNull())
+    write_truncate(found.select("seq", "fileId"), f"{output}/{POLL}={start}")
     if new != start:
         cursor.save(new)
     return start, new
@@ -72,4 +77,4 @@ def poll(changes: DataFrame, cursor: CursorStore, output: str) -> tuple[int, int
 
 def read_polled(spark: SparkSession, output: str) -> DataFrame:
     """Polled changes in feed order."""
-    return spark.read.parquet(output).orderBy("seq")
+    return spark.read.parquet(output).drop(POLL).orderBy("seq")

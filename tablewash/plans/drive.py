@@ -107,16 +107,23 @@ def land_changes(
     changes: DataFrame, catalog: DataFrame, blobs: DataFrame, cursor: CH.CursorStore, landing: KeyedTable
 ) -> tuple[int, int]:
     """Land the loadable files changed since the cursor, skipping files whose
-    latest change removed them; upsert by id; then advance the cursor."""
+    latest change removed them; upsert by id; then advance the cursor.
+
+    The last change to handle is settled first, so changes that arrive
+    meanwhile wait for the next call.  Which files to land is decided from the
+    feed and the listing alone; their bytes are joined last.
+    """
     start = cursor.load()
-    after = changes.filter(F.col("seq") > start)
+    new = changes.filter(F.col("seq") > start).agg(F.max("seq")).first()[0]
+    if new is None:
+        return start, start
+    after = changes.filter((F.col("seq") > start) & (F.col("seq") <= new))
     latest = CH.latest_per_file(after).filter(~F.col("removed")).select(F.col("fileId").alias("id"), F.col("last_seq").alias("seq"))
-    rows = K.landing_rows(catalog, blobs).join(latest, "id")
+    wanted = K.allowed_types(catalog).join(latest, "id")
+    rows = wanted.join(blobs.select("id", "content"), "id").select(
+        "id", K.staged_name().alias("staged_name"), "mimeType", "content", "seq")
     landing.upsert(rows, latest_per_key(["id"], [F.col("seq")]))
-    top = after.agg(F.max("seq")).first()[0]
-    new = start if top is None else top
-    if new != start:
-        cursor.save(new)
+    cursor.save(new)
     return start, new
 
 

@@ -1,44 +1,51 @@
 """Small file-system operations used by the table writers.
 
 Spark has no public API for renaming or deleting folders, so the writers use
-``pyarrow.fs``, which speaks to local disks, HDFS and the common object stores.
-Only paths the library created in the same run are ever deleted.
+the Hadoop file system that Spark itself reads and writes through.  A path
+therefore means the same here and in ``spark.read``: one without a scheme lies
+on the session's default file system, and every store that Spark is set up for
+works.  Only paths the library created in the same run are ever deleted.
 """
 
 from __future__ import annotations
 
-from pyarrow import fs as pafs
+from pyspark import SparkContext
 
 
 def _resolve(path: str):
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
+    """The Hadoop file system of ``path``, and the path as its object."""
+    sc = SparkContext.getOrCreate()
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()), found
 
 
 def exists(path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, p = _resolve(path)
-    return filesystem.get_file_info(p).type != pafs.FileType.NotFound
+    return filesystem.exists(p)
+
+
+def is_file(path: str) -> bool:
+    """Whether ``path``, which must exist, is a single file."""
+    filesystem, p = _resolve(path)
+    return filesystem.getFileStatus(p).isFile()
 
 
 def move(src: str, dst: str) -> None:
     """Rename a file or folder (atomic where the file system renames atomically)."""
     filesystem, s = _resolve(src)
     _, d = _resolve(dst)
-    filesystem.move(s, d)
+    if filesystem.exists(d):  # a rename would put the source inside an existing folder
+        raise FileExistsError(dst)
+    filesystem.mkdirs(d.getParent())
+    if not filesystem.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
 
 
 def delete_tree(path: str) -> None:
     """Remove a file or folder the caller created."""
     filesystem, p = _resolve(path)
-    info = filesystem.get_file_info(p)
-    if info.type == pafs.FileType.Directory:
-        filesystem.delete_dir(p)
-    elif info.type == pafs.FileType.File:
-        filesystem.delete_file(p)
+    filesystem.delete(p, True)
 
 
 def parent_and_name(path: str) -> tuple[str, str]:
@@ -51,24 +58,20 @@ def parent_and_name(path: str) -> tuple[str, str]:
 def list_data_files(folder: str) -> list[str]:
     """Files directly in ``folder`` whose names do not start with '.' or '_'."""
     filesystem, p = _resolve(folder)
-    infos = filesystem.get_file_info(pafs.FileSelector(p, allow_not_found=True))
-    return [
-        i.path
-        for i in infos
-        if i.type == pafs.FileType.File and not i.base_name.startswith((".", "_"))
-    ]
+    if not filesystem.exists(p):
+        return []
+    found = [s.getPath() for s in filesystem.listStatus(p) if s.isFile()]
+    return [f.toString() for f in found if not f.getName().startswith((".", "_"))]
 
 
 def make_dirs(folder: str) -> None:
     """Create a folder and its parents."""
     filesystem, p = _resolve(folder)
-    filesystem.create_dir(p, recursive=True)
+    filesystem.mkdirs(p)
 
 
 def move_files_into(src_folder: str, dst_folder: str) -> None:
     """Move the data files of ``src_folder`` into ``dst_folder`` (created if missing)."""
-    filesystem, _ = _resolve(src_folder)
-    _, d = _resolve(dst_folder)
-    filesystem.create_dir(d, recursive=True)
+    make_dirs(dst_folder)
     for path in list_data_files(src_folder):
-        filesystem.move(path, d.rstrip("/") + "/" + path.rsplit("/", 1)[1])
+        move(path, dst_folder.rstrip("/") + "/" + path.rsplit("/", 1)[1])

@@ -122,3 +122,25 @@ def test_landing_rows_and_missing_bytes(spark):
     landed = [tuple(r) for r in K.landing_rows(cat, blobs).collect()]
     assert landed == [("a", "processed_file_a.csv", "text/csv", bytearray(b""))]
     assert [r.id for r in K.missing_bytes(cat, blobs).collect()] == ["b"]
+
+
+def test_only_new_changes_land_and_a_repeated_poll_writes_once(spark, scratch):
+    from tablewash.plans.drive import land_changes
+    from tablewash.sinks.keyed import KeyedTable
+
+    t = dt.datetime(2026, 1, 5)
+    schema = "seq BIGINT, fileId STRING, removed BOOLEAN, changeType STRING, time TIMESTAMP"
+    log = [(1, "a", False, "file", t), (2, "b", False, "file", t)]
+    cat = _catalog(spark, [("a", "a.csv", "text/csv", ["F"]), ("b", "b.csv", "text/csv", ["F"])])
+    cursor, landing = CH.CursorStore(spark, f"{scratch}/cursor"), KeyedTable(f"{scratch}/landing", ["id"], 4)
+    old = spark.createDataFrame([("a", b"1"), ("b", b"1")], "id STRING, content BINARY")
+    assert land_changes(spark.createDataFrame(log, schema), cat, old, cursor, landing) == (0, 2)
+    new = spark.createDataFrame([("a", b"2"), ("b", b"2")], "id STRING, content BINARY")
+    more = spark.createDataFrame([*log, (3, "b", False, "file", t)], schema)
+    assert land_changes(more, cat, new, cursor, landing) == (2, 3)
+    assert land_changes(more, cat, new, cursor, landing) == (3, 3)
+    assert {r.id: bytes(r.content) for r in landing.read(spark).collect()} == {"a": b"1", "b": b"2"}
+
+    for _ in range(2):  # the cursor of the first try was lost
+        CH.poll(more, CH.CursorStore(spark, f"{scratch}/other-{_}"), f"{scratch}/polled")
+    assert [r.seq for r in CH.read_polled(spark, f"{scratch}/polled").collect()] == [1, 2, 3]

@@ -86,3 +86,15 @@ def test_staged_sides_single_pass(spark, scratch):
         staged.install("c", f"{scratch}/c")
     assert spark.read.parquet(f"{scratch}/a").count() == 4
     assert spark.read.parquet(f"{scratch}/c").count() == 0
+
+
+def test_paths_without_a_scheme_mean_what_spark_reads(spark, scratch):
+    from tablewash.sinks import fs
+
+    plain = "/" + scratch.removeprefix("file:").lstrip("/")
+    tables.write_truncate(_rows(spark, 2), f"{plain}/t")
+    tables.write_truncate(_rows(spark, 3), f"{plain}/t")
+    assert spark.read.parquet(f"{plain}/t").count() == 3
+    assert fs.exists(f"{plain}/t") and fs.exists(f"{scratch}/t") and not fs.exists(f"{plain}/u")
+    with pytest.raises(FileExistsError):
+        fs.move(f"{plain}/t", f"{scratch}/t")

@@ -43,11 +43,21 @@ def test_payload_must_be_one_object(spark, tail, valid):
     assert _valid(spark, ("{" + fields + "}").replace('"', "'")) is False
 
 
-def _valid(spark, payload):
+def _annotated(spark, payload):
     attributes = {k: "1" for k in N.REQUIRED_ATTRIBUTES} | {"payloadFormat": N.JSON_API_V1}
     row = spark.createDataFrame([("m", None, bytearray(payload.encode()), attributes)],
                                 "message_id string, publish_time timestamp, data binary, attributes map<string,string>")
-    return N.annotate(row).first()["valid"]
+    return N.annotate(row).first()
+
+
+def _valid(spark, payload):
+    return _annotated(spark, payload)["valid"]
+
+
+@pytest.mark.parametrize("size", ["1.50e2", "150.0", "-0.10", "7", "12345678901234567890123", "1E30", '"150.0"'])
+def test_payload_numbers_keep_their_spelling(spark, size):
+    row = _annotated(spark, f'{{"contentType": "a", "size": {size}, "metageneration": 1}}')
+    assert row["valid"] and row["size"] == size.strip('"')
 
 
 def test_target_without_data_files_counts_as_empty(spark, scratch):
