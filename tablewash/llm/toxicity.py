@@ -178,9 +178,10 @@ def learn_insults(sample: DataFrame, most: int = 5000, evidence: float = 28.0) -
 
     What counts for a word is after how many different words it occurs in toxic
     and in harmless texts, so that copies of one text don't weigh more than the
-    text itself; for a beginning, how many different words start with it.  A term is taken by its log-likelihood ratio, and if it is at least
-    20 times as frequent in toxic texts.  At most ``most`` terms reach the
-    driver, those with the most evidence first.
+    text itself; for a beginning, how many different words start with it.  A
+    term is taken by its log-likelihood ratio, and if it is at least 20 times as
+    frequent in toxic texts.  At most ``most`` terms reach the driver, those
+    with the most evidence first.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("after"))
