@@ -6,7 +6,11 @@
 2. The minima are cut into bands.  Documents that agree on a whole band are
    candidates.  Of the minima only the low ``BITS`` bits are kept, packed into
    64-bit planes; bit counts of their differences estimate the similarity of a
-   candidate pair, corrected for bits that agree by chance.
+   candidate pair, corrected for bits that agree by chance.  A second sketch
+   holds the parity of the number of shingles that fall on each of its bits.
+   Two of these differ in at most as many bits as the sets differ in shingles,
+   so it rules out near misses that the estimate can't tell from links, and
+   never a link.
 3. Within a band's bucket every document is first compared with one drawn
    member only, another one in each bucket.  That is linear in the bucket's size
    and joins nearly all of a group of near copies.  Documents that this leaves
@@ -33,6 +37,7 @@ from tablewash.session import read_table
 
 MINIMA, BANDS, BITS = 128, 32, 2
 PLANES = [f"plane{i}" for i in range(BITS * MINIMA // 64)]
+PARITIES = [f"parity{i}" for i in range(16)]
 #: Estimates this far below the threshold still go to the exact comparison: over four standard errors.
 SLACK = 0.2
 
@@ -64,7 +69,7 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(length: int):
-    columns = ["id", "n_shingles", "set1", "set2", *PLANES, "bands"]
+    columns = ["id", "n_shingles", "set1", "set2", *PLANES, *PARITIES, "bands"]
 
     def run(batches):
         for batch in in_slices(batches, "text"):
@@ -75,7 +80,11 @@ def _signatures(length: int):
             minima = np.zeros((len(full), MINIMA), dtype=np.uint32)
             sums = [np.zeros(batch.num_rows, dtype=np.uint64) for _ in range(2)]
             bands = np.zeros((len(full), BANDS), dtype=np.uint64)
+            parities = np.zeros((batch.num_rows, len(PARITIES)), dtype=np.uint64)
             if len(full):
+                bit, word = np.uint64(1) << (shingle & np.uint64(63)), (shingle >> np.uint64(6)) % np.uint64(len(PARITIES))
+                for i in range(len(PARITIES)):
+                    parities[full, i] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), starts)
                 for i, total in enumerate(sums):
                     total[full] = np.add.reduceat(mix(shingle + np.uint64(i)), starts)
                 low = (shingle >> np.uint64(32)).astype(np.uint32)
@@ -92,6 +101,7 @@ def _signatures(length: int):
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums),
                 *(pa.array(planes[:, i]) for i in range(len(PLANES))),
+                *(pa.array(parities[:, i].view(np.int64)) for i in range(len(PARITIES))),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1).view(np.int64))),
             ], columns)
 
@@ -112,6 +122,12 @@ def estimated_similarity(x: str, y: str):
     return (1 - apart / MINIMA - chance) / (1 - chance)
 
 
+def fewest_differences(x: str, y: str):
+    """A lower bound of the number of shingles that only one of two signatures' sets has."""
+    return sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITIES[1:]),
+               F.bit_count(F.col(f"{x}.{PARITIES[0]}").bitwiseXOR(F.col(f"{y}.{PARITIES[0]}"))))
+
+
 def _confirm(length: int, percent: int):
     def run(batches):
         for batch in in_slices(batches, "text_a", 2 << 20):
@@ -149,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    planes = ", ".join(f"{p} long" for p in PLANES)
+    planes = ", ".join(f"{p} long" for p in PLANES + PARITIES)
     rows = staged(texts.mapInArrow(
         _signatures(length), f"id long, n_shingles long, set1 long, set2 long, {planes}, bands array<long>"), "signatures")
     sets = ["set1", "set2"]
@@ -161,13 +177,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "first < last").select("band", "pivot")
     members = staged(buckets.join(shared, "band"), "buckets")
     involved = members.select(F.col("node").alias("id")).distinct()
-    signs = staged(heads.select("node", F.struct("n_shingles", *PLANES).alias("sign")).join(
+    signs = staged(heads.select("node", F.struct("n_shingles", *PLANES, *PARITIES).alias("sign")).join(
         involved, F.col("node") == F.col("id"), "left_semi"), "signs")
 
     def likely(pairs: DataFrame) -> DataFrame:
-        """Pairs ``a, b`` with signatures ``x, y`` that sizes and packed bits don't rule out, once each."""
+        """Pairs ``a, b`` with signatures ``x, y`` that sizes and sketches don't rule out, once each."""
         ratio = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
-        return pairs.filter(ratio & (estimated_similarity("x", "y") >= percent / 100 - SLACK)).select("a", "b").distinct()
+        near = estimated_similarity("x", "y") >= percent / 100 - SLACK
+        # A link's sets differ in at most (100 - percent) / (100 + percent) of their summed sizes.
+        bound = fewest_differences("x", "y") * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+        return pairs.filter(ratio & near & bound).select("a", "b").distinct()
 
     bodies = staged(texts.join(involved, "id", "left_semi"), "bodies")
     stars = members.filter("node <> pivot").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
