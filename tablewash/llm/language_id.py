@@ -43,6 +43,27 @@ def _gru(table, inner, data, mask):
     return trace
 
 
+def _states(table, inner, data, mask):
+    """The hidden states of ``_gru`` alone, as (steps, units, rows), without what training needs."""
+    units = inner.shape[0]
+    # A sigmoid is a tanh of half its input, so the gates' weights are halved once.
+    half = np.repeat(np.float32([0.5, 1]), [2 * units, units])
+    table, inner = table * half, np.ascontiguousarray((inner * half).T)
+    short = mask.min(axis=1) < 1
+    states, h = np.empty((len(data), units, data.shape[1]), dtype=np.float32), np.zeros((units, data.shape[1]), dtype=np.float32)
+    for t, x in enumerate(data):
+        a, g = np.ascontiguousarray(table.take(x, axis=0).T), inner @ h
+        gates = np.tanh(a[:2 * units] + g[:2 * units])
+        gates += 1
+        gates *= 0.5
+        new = np.tanh(a[2 * units:] + gates[units:] * g[2 * units:])
+        h = (h - new) * gates[:units] + new
+        if short[t]:
+            h *= mask[t]
+        states[t] = h
+    return states
+
+
 def _gru_back(inner, data, mask, trace, from_output):
     """Gradients of one direction's byte table and inner weights, back through all steps."""
     units = inner.shape[0]
@@ -79,6 +100,18 @@ class Network:
         odds = np.exp(logits - logits.max(axis=2, keepdims=True))
         return odds / odds.sum(axis=2, keepdims=True), hidden, ahead, back
 
+    def pooled(self, data: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        """The summed probabilities of every row's positions, as (rows, labels)."""
+        table, inner, table_b, inner_b, out, bias = self.weights
+        units = inner.shape[0]
+        odds = np.matmul(out[:units].T, _states(table, inner, data, mask))
+        odds += np.matmul(out[units:].T, _states(table_b, inner_b, data[::-1], mask[::-1]))[::-1]
+        odds += bias[:, None]
+        odds -= odds.max(axis=1, keepdims=True)
+        np.exp(odds, out=odds)
+        odds *= (mask / odds.sum(axis=1))[:, None]
+        return odds.sum(axis=0).T
+
 
 def train(stretches: list[bytes], labels: list[str], units: int = 12, steps: int = 300, rows: int = 192,
           rate: float = 0.02, seed: int = 7) -> Network:
@@ -119,7 +152,7 @@ def stretched(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tupl
     return data[np.minimum(starts + step, max(len(data) - 1, 0))] if len(data) else np.zeros(mask.shape, np.uint8), mask.astype(np.float32)
 
 
-def _predict(net: Network, together: int = 1024):
+def _predict(net: Network, together: int = 512):
     def run(batches):
         for batch in in_slices(batches, "text"):
             data, cuts = text_bytes(batch.column(1))
@@ -131,9 +164,7 @@ def _predict(net: Network, together: int = 1024):
             sums = np.zeros((len(sizes), len(net.labels)))
             for i in range(0, len(row), together):
                 part = slice(i, i + together)
-                x, m = stretched(data, starts[part], lengths[part])
-                p = net.label_positions(x, m)[0]
-                np.add.at(sums, row[part], (p * m[:, :, None]).sum(axis=0))
+                np.add.at(sums, row[part], net.pooled(*stretched(data, starts[part], lengths[part])))
             mean = sums / np.maximum(sizes, 1)[:, None]
             best = mean.argmax(axis=1)
             legible = batch.column(2).to_numpy(zero_copy_only=False).astype(bool) & (sizes > 0)
