@@ -1,16 +1,13 @@
-"""Approximate nearest neighbours by NN-descent and greedy graph search.
-
-Every vector gets a list of close others.  The lists start from exact
-comparisons inside blocks of vectors with similar random projections, and then
-improve in rounds: a join brings together the neighbours of each vector, in
-both directions, because a neighbour's neighbour is likely a neighbour.  A
-query walks this graph greedily: it expands the best vectors found so far and
-keeps the best of what it meets.
-
-Equal vectors share one node, so a vector that a third of all rows repeat
-neither fills its neighbours' lists nor makes a huge group.  For inner products,
-vectors get one more component that makes their lengths equal; the closest
-vectors are then those with the largest product.
+"""Nearest neighbours by largest inner product, exact at every size.
+
+Vectors and queries are dealt into groups, and every group of queries meets
+every group of vectors in one task, as a matrix product.  A task passes on only
+the best of its vectors for each query.  The result doesn't depend on how
+vectors are spread or how long they are; the work grows with the number of
+queries times the number of vectors.
+
+Equal vectors are compared once, so a vector that a third of all rows repeat
+costs no more than any other.
 """
 
 from __future__ import annotations
@@ -24,142 +21,63 @@ from pyspark.sql.window import Window
 from tablewash.llm.staging import staged
 from tablewash.session import read_table
 
-_GRAPH = "node long, near array<long>, score array<float>"
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    """A column of equally long float lists as a matrix."""
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1), np.float32)
-
-
-def _lists(nodes: np.ndarray, near: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    cuts = pa.array((np.arange(len(nodes) + 1) * near.shape[1]).astype(np.int32))
-    return pa.RecordBatch.from_arrays([
-        pa.array(nodes), pa.ListArray.from_arrays(cuts, pa.array(near.reshape(-1))),
-        pa.ListArray.from_arrays(cuts, pa.array(score.reshape(-1).astype(np.float32)))], ["node", "near", "score"])
-
-
-def _best(score: np.ndarray, k: int) -> np.ndarray:
-    """Columns of the ``k`` largest entries of each row."""
-    k = min(k, score.shape[1])
-    return np.argpartition(-score, k - 1, axis=1)[:, :k]
-
-
-def _order(pivots: np.ndarray, axis: np.ndarray):
-    """Place each vector by its closest pivot, and within that by a random projection."""
-    def run(batches):
-        for batch in batches:
-            vectors = _matrix(batch.column(1))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array((vectors @ pivots.T).argmax(axis=1)), pa.array((vectors @ axis).astype(np.float64))],
-                ["node", "vector", "cell", "along"])
-
-    return run
-
-
-def _compare_block(degree: int, block: int):
-    """Exact neighbours among up to ``block`` vectors that lie next to each other in the partition."""
-    def compare(nodes, vectors):
-        for i in range(0, len(nodes), 1024):
-            score = vectors[i:i + 1024] @ vectors.T
-            score[np.arange(len(score)), np.arange(i, i + len(score))] = -np.inf
-            top = _best(score, degree)
-            yield _lists(nodes[i:i + 1024], nodes[top], np.take_along_axis(score, top, axis=1))
-
-    def run(batches):
-        ids, vectors = [], []
-        for batch in batches:
-            for start in range(0, batch.num_rows, block):
-                part = batch.slice(start, block)
-                ids.append(part.column(0).to_numpy())
-                vectors.append(_matrix(part.column(1)))
-                if sum(map(len, ids)) >= block:
-                    yield from compare(np.concatenate(ids), np.concatenate(vectors))
-                    ids, vectors = [], []
-        if ids:
-            yield from compare(np.concatenate(ids), np.concatenate(vectors))
+#: Components in a group of vectors or queries: 8 MB in double precision.
+_GROUP = 1 << 20
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _largest(score: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` largest entries of each row; of equal entries the first columns count."""
+    if k >= score.shape[1]:
+        return np.tile(np.arange(score.shape[1]), (len(score), 1))
+    top = np.argpartition(-score, k - 1, axis=1)[:, :k]
+    least = np.take_along_axis(score, top, axis=1).min(axis=1, keepdims=True)
+    for i in np.flatnonzero((score >= least).sum(axis=1) > k):
+        top[i] = np.argsort(-score[i], kind="stable")[:k]
+    return top
+
+
+def _compare(keep: int):
+    """The ``keep`` vectors of a group with the largest products, for each query of another group."""
+    def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        found = []
+        if vectors.num_rows and queries.num_rows:
+            vectors = vectors.sort_by("node")
+            nodes, values = vectors["node"].to_numpy(), _matrix(vectors["given"])
+            asked, sought = queries["query"].to_numpy(), _matrix(queries["given"])
+            for i in range(0, len(asked), 512):
+                part = sought[i:i + 512]
+                top = _largest(part @ values.T, keep)
+                score = np.einsum("ij,ikj->ik", part, values[top])
+                found.append(pa.table([np.repeat(asked[i:i + 512], top.shape[1]), nodes[top].ravel(), score.ravel()], ["query", "node", "score"]))
+        return pa.concat_tables(found) if found else pa.table(
+            [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], ["query", "node", "score"])
 
     return run
 
 
-def _introduce(keep: int):
-    """Compare the neighbours of one vector with each other; each learns of the ``keep`` closest."""
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                members, vectors = (batch.column(c)[i].values for c in (1, 2))
-                nodes, vectors = members.to_numpy(), _matrix(vectors)
-                if len(nodes) < 2:
-                    continue
-                score = vectors @ vectors.T
-                np.fill_diagonal(score, -np.inf)
-                top = _best(score, keep)
-                yield _lists(nodes, nodes[top], np.take_along_axis(score, top, axis=1))
-
-    def joined(batches):
-        held = []
-        for batch in run(batches):
-            held.append(batch)
-            if len(held) == 500:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                held = []
-        if held:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-    return joined
-
-
-def _merge(lists: DataFrame, degree: int) -> DataFrame:
-    """The ``degree`` closest of all candidates that lists name for a node."""
-    pairs = F.arrays_zip(F.flatten(F.collect_list("score")).alias("s"), F.flatten(F.collect_list("near")).alias("n"))
-    ranked = lists.groupBy("node").agg(F.slice(F.sort_array(F.array_distinct(pairs), asc=False), 1, degree).alias("top"))
-    return ranked.select("node", F.col("top.n").alias("near"), F.col("top.s").alias("score"))
-
-
-def neighbour_graph(vectors: DataFrame, degree: int = 24, rounds: int = 2, starts: int = 8, block: int = 8192,
-                    pivots: int = 6, meet: int = 16) -> DataFrame:
-    """NN-descent over ``node, vector``: each node's ``degree`` closest nodes, as ``node, near, score``.
-
-    The lists start from ``starts`` different divisions into blocks of about
-    ``block`` vectors and improve in ``rounds``, in each of which the ``meet``
-    closest neighbours of a node, and as many that name it, are compared.
-    """
-    draw = np.random.default_rng(11)
-    blocks = -(-vectors.count() // block)
-    found = None
-    for start in range(starts):
-        some = np.array([r[0] for r in vectors.orderBy(F.xxhash64("node", F.lit(start)), "node").select("vector").limit(pivots).collect()], dtype=np.float32)
-        placed = vectors.mapInArrow(_order(some, draw.standard_normal(some.shape[-1]).astype(np.float32)),
-                                    "node long, vector array<float>, cell long, along double")
-        ordered = placed.repartitionByRange(max(1, blocks), "cell", "along").sortWithinPartitions("cell", "along")
-        lists = ordered.select("node", "vector").mapInArrow(_compare_block(degree, block * 3 // 2), _GRAPH)
-        found = lists if found is None else found.unionByName(lists)
-    graph = staged(_merge(found, degree), "graph")
-    for _ in range(rounds):
-        ahead = graph.select("node", F.explode(F.slice("near", 1, meet)).alias("member"))
-        # Of the vectors that name a very popular one as neighbour, a fixed draw takes part in a round.
-        draws = Window.partitionBy("node").orderBy(F.xxhash64("node", "member"))
-        back = ahead.select(F.col("member").alias("node"), F.col("node").alias("member")).withColumn(
-            "nth", F.row_number().over(draws)).filter(F.col("nth") <= meet).drop("nth")
-        groups = ahead.unionByName(back).distinct().join(vectors.withColumnRenamed("node", "member"), "member").groupBy("node").agg(
-            F.collect_list("member").alias("members"), F.collect_list("vector").alias("vectors"))
-        met = groups.mapInArrow(_introduce(12), _GRAPH)
-        graph = staged(_merge(graph.unionByName(met), degree), "graph")
-    return graph
-
-
-def _products(batches):
-    for batch in batches:
-        x, y = _matrix(batch.column(2)), _matrix(batch.column(3))
-        yield pa.RecordBatch.from_arrays([
-            batch.column(0), batch.column(1),
-            pa.array(np.einsum("ij,ij->i", x.astype(np.float64), y.astype(np.float64)))], ["query", "node", "score"])
+def largest_products(nodes: DataFrame, sought: DataFrame, keep: int, group: int = _GROUP) -> DataFrame:
+    """For each row of ``sought`` (``query, given``) the ``keep`` rows of ``nodes`` (``node, given``) of largest product."""
+    n, width = nodes.agg(F.count(F.lit(1)), F.max(F.size("given"))).first()
+    size = max(1, group // max(1, width or 1))
+    blocks, parts = max(16, -(-n // size)), max(1, -(-sought.count() // size))
+    left = nodes.select("node", "given", F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block"),
+                        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    right = sought.select("query", "given", F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int").alias("part"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    met = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(
+        _compare(keep), "query long, node long, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    return met.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= keep).drop("nth")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-            top: int = 20, beam: int = 64, steps: int = 3) -> DataFrame:
-    """The ``top`` vectors of largest inner product for each query, found by graph search.
+            top: int = 20) -> DataFrame:
+    """The ``top`` vectors of largest inner product for each query.
 
     ``queries`` are rows of ``vectors``; a query's own row is no result.
     Products are computed in double precision on the given vectors.
@@ -172,42 +90,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     value = F.col(vector_col).cast("array<double>")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.filter(F.col(id_col).isNotNull() & finite & F.exists(value, lambda x: x != 0)).select(
-        F.col(id_col).alias("id"), value.alias("given")).distinct()
-    firsts = usable.groupBy("given").agg(F.min("id").alias("node"))
-    square = F.aggregate("given", F.lit(0.0), lambda s, x: s + x * x)
-    nodes = staged(firsts.withColumn("square", square), "nodes")
-    longest = nodes.agg(F.max("square")).first()[0]
-    if longest is None:
-        return usable.select(F.lit(0).cast("long").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score"))
-    lifted = F.concat(F.transform("given", lambda x: x / longest**0.5), F.array(F.sqrt(F.greatest(1 - F.col("square") / longest, F.lit(0.0)))))
-    points = staged(nodes.select("node", lifted.cast("array<float>").alias("vector")), "vectors")
-    graph = neighbour_graph(points)
-
-    rows = usable.join(nodes.select("given", "node"), "given").select("id", "node")
-    asked = staged(rows.join(queries.select(F.col(id_col).alias("id")).distinct(), "id", "left_semi"), "asked")
-    given = nodes.select("node", F.col("given").alias("value"))
-    short_given = given.withColumn("value", F.col("value").cast("array<float>"))
-    sought = asked.select(F.col("node").alias("query")).distinct()
-
-    def scored(pairs: DataFrame, values: DataFrame) -> DataFrame:
-        """Products of query and node, with ``values`` being ``node, value`` (the search itself uses short vectors)."""
-        full = pairs.join(values, "node").join(values.select(F.col("node").alias("query"), F.col("value").alias("asked")), "query")
-        return full.select("query", "node", "value", "asked").mapInArrow(_products, "query long, node long, score double")
-
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    best = None
-    fresh = sought.withColumn("node", F.col("query"))  # the query's own node is where its walk starts
-    for _ in range(steps):
-        met = fresh.join(graph, "node").select("query", F.explode("near").alias("node"))
-        if best is None:
-            best = scored(met.unionByName(sought.withColumn("node", F.col("query"))).distinct(), short_given).withColumn("old", F.col("query") == F.col("node"))
-        else:
-            new = met.distinct().join(best, ["query", "node"], "left_anti")
-            best = best.withColumn("old", F.lit(True)).unionByName(scored(new, short_given).withColumn("old", F.lit(False)))
-        best = staged(best.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= beam).drop("nth"), "beam")
-        fresh = best.filter("not old").select("query", "node")
-
-    best = scored(best.select("query", "node"), given)
+        F.col(id_col).cast("long").alias("id"), value.alias("given")).distinct()
+    nodes = staged(usable.groupBy("given").agg(F.min("id").alias("node")), "nodes")
+    rows = usable.join(nodes, "given").select("id", "node")
+    asked = staged(rows.join(queries.select(F.col(id_col).cast("long").alias("id")).distinct(), "id", "left_semi"), "asked")
+    sought = staged(nodes.join(asked.select("node").distinct(), "node", "left_semi").withColumnRenamed("node", "query"), "queries")
+    # One more than asked for, as the query's own row is dropped.
+    best = largest_products(nodes, sought, top + 1)
 
     # Back from nodes to rows: of equal vectors only the smallest identifiers can be among the nearest.
     some = Window.partitionBy("node", F.pmod(F.xxhash64("id"), F.lit(64))).orderBy("id")

@@ -6,7 +6,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash.llm import (exact_dedup, language_id, mixing, near_dedup, neighbour_search, piece_sampling, quotation_linking,
                            sharding, substring_dedup, toxicity)
@@ -112,6 +114,24 @@ def test_neighbours(spark):
     assert sum(hits) >= 0.9 * 5 * len(hits)
 
 
+def nearest_matches(spark, values, queries):
+    """Share of the true 20 nearest that the search finds."""
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(values)), "embedding": lists}))
+    got = defaultdict(set)
+    for r in neighbour_search.nearest(table, table.filter(F.col("vec_id").isin(queries))).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    true = {q: set([k for k in np.argsort(-(values @ values[q]))[:21].tolist() if k != q][:20]) for q in queries}
+    return sum(len(got[q] & true[q]) for q in queries) / (20 * len(queries))
+
+
+def test_neighbours_of_mixed_lengths(spark):
+    draw = np.random.default_rng(4)
+    values = draw.standard_normal((3000, 64)) * draw.uniform(0.5, 1.5, (3000, 1))
+    values[7] *= 10_000
+    assert nearest_matches(spark, values, list(range(0, 3000, 60))) == 1
+
+
 def test_grammar_scores_clauses():
     machine, t = toxicity.grammar(), toxicity
 
