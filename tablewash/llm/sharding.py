@@ -5,8 +5,8 @@ fixed number of lots by a hash of their text; a lot is what the packing places.
 Lots are taken from the largest down, each into the shard for which the dot
 product of the lot's vector (bytes, tokens, rows) with the shard's residual
 capacity is highest.  Only the lots' sums, a fixed number of rows, reach the
-driver.  A group of copies too heavy for an even balance is first cut into
-pieces.
+driver.  A group of copies with too many bytes, tokens or rows for an even
+balance is first cut into pieces.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ def pack_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", te
     Returns ``id_col, size, text_crc32, n_tokens, shard, slot``, one row per
     input row.  ``size`` is the text's UTF-8 bytes plus 1 (1 for null), tokens
     are words.  Slots count from 0 without gaps in each shard.  A group of
-    equal texts stays together unless it exceeds ``1 / pieces`` of a shard; then
-    it is cut into pieces by a hash of the identifier.  Repeated rows and null
+    equal texts stays together unless its bytes, tokens or rows exceed
+    ``1 / pieces`` of a shard's; then it is cut into pieces by a hash of the
+    identifier.  Repeated rows and null
     identifiers are placed like any other row; an empty table gives an empty
     result.
     """
@@ -60,11 +61,12 @@ def pack_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", te
         ),
         "sizes",
     )
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    heaviest = max(total / (shards * pieces), 1)
-    # At most shards * pieces groups can be this heavy, so the table can be broadcast.
-    heavy = rows.groupBy("group").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > heaviest).select(
-        "group", F.ceil(F.col("bytes") / heaviest).alias("cuts"))
+    # Null without rows; without tokens, they count for nothing.
+    totals = rows.agg(F.sum("size"), F.sum("tokens"), F.count(F.lit(1))).first()
+    share = F.greatest(*[part / F.lit(float(max(total or 0, 1))) for part, total in zip((F.sum("size"), F.sum("tokens"), F.count(F.lit(1))), totals)])
+    # At most 3 * shards * pieces groups can be this heavy, so the table can be broadcast.
+    heavy = rows.groupBy("group").agg(share.alias("share"), F.count(F.lit(1)).alias("n")).filter(
+        (F.col("share") * shards * pieces > 1) & (F.col("n") > 1)).select("group", F.ceil(F.col("share") * shards * pieces).alias("cuts"))
     piece = F.when(F.col("cuts").isNotNull(), F.pmod(F.xxhash64("id", "row"), F.col("cuts"))).otherwise(0)
     dealt = staged(
         rows.join(F.broadcast(heavy), "group", "left").withColumn(

@@ -86,6 +86,17 @@ def test_shards(docs, texts):
         assert slots == list(range(len(slots)))
 
 
+@pytest.mark.parametrize("common", [None, "", "a"])
+def test_shards_share_a_short_common_text(spark, common):
+    draw = random.Random(2)
+    rows = [(i, common if i % 3 == 0 else " ".join(f"w{draw.random()}" for _ in range(20))) for i in range(12_000)]
+    got = sharding.pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("shard").agg(
+        F.count("doc_id").alias("rows"), F.sum("size").alias("bytes")).collect()
+    assert len(got) == 16 and sum(r["rows"] for r in got) == len(rows)
+    for what, most in (("rows", 1.1), ("bytes", 1.02)):
+        assert max(r[what] for r in got) <= most * sum(r[what] for r in got) / 16
+
+
 def test_mix(docs):
     rows = mixing.mix_sources(docs).collect()
     assert all(r["taken"] <= 3 * r["size"] for r in rows)
