@@ -181,6 +181,15 @@ def test_conversations_from_quotes(spark):
         (1, 1, 0, None, "Hello there"), (2, 1, 1, 1, "Hi"), (5, 1, 2, 2, "How are you"), (7, 7, 0, None, "Alone"), (8, 8, 0, None, "")}
 
 
+def test_conversations_from_partial_quotes(spark):
+    # Invented exchanges: a paragraph, a line, answers in between, a common line, and a message that is missing.
+    rows = [(1, "One two\nthree\n\nFour five six\n\nRegards"), (2, "Unrelated\n\nRegards"), (3, "> Four five six\n>\n> Regards\nSeven"),
+            (4, "> One two three\nEight\n> Four five six\nNine"), (5, "> three\nTen"), (6, "> > Seven\n> Lost\nEleven"), (7, "> Nine\nTwelve")]
+    got = quotation_linking.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {(r["message_id"], r["conversation_id"], r["parent_id"]) for r in got} == {
+        (1, 1, None), (2, 2, None), (3, 1, 1), (4, 1, 1), (5, 1, 1), (6, 1, None), (7, 1, 4)}
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, substring_dedup.remove_repeats,
                                       sharding.pack_documents, mixing.mix_sources])
 def test_empty_table(spark, operator):
