@@ -64,6 +64,26 @@ def list_data_files(folder: str) -> list[str]:
     return [f.toString() for f in found if not f.getName().startswith((".", "_"))]
 
 
+def uri(path: str) -> str:
+    """The full address of ``path``, with its file system."""
+    filesystem, p = _resolve(path)
+    return filesystem.makeQualified(p).toUri().toString().replace("file:/", "file:///", 1).replace("file://///", "file:///", 1)
+
+
+def walk(root: str) -> list[tuple[str, bool]]:
+    """Every entry below ``root``, relative to it, and whether it is a folder."""
+    filesystem, p = _resolve(root)
+    found, open_folders = [], [("", p)]
+    while open_folders:
+        above, folder = open_folders.pop()
+        for status in filesystem.listStatus(folder):
+            name = above + status.getPath().getName()
+            found.append((name, status.isDirectory()))
+            if status.isDirectory():
+                open_folders.append((name + "/", status.getPath()))
+    return found
+
+
 def make_dirs(folder: str) -> None:
     """Create a folder and its parents."""
     filesystem, p = _resolve(folder)

@@ -144,3 +144,17 @@ def test_only_new_changes_land_and_a_repeated_poll_writes_once(spark, scratch):
     for _ in range(2):  # the cursor of the first try was lost
         CH.poll(more, CH.CursorStore(spark, f"{scratch}/other-{_}"), f"{scratch}/polled")
     assert [r.seq for r in CH.read_polled(spark, f"{scratch}/polled").collect()] == [1, 2, 3]
+
+
+def test_listing_leaves_nothing_out(spark, tmp_path):
+    from tablewash.sinks import fs
+    from tablewash.sources.catalog_fs import list_tree
+
+    for folder in ("a b/_c", "empty", ".d"):
+        (tmp_path / folder).mkdir(parents=True)
+    for file in ("none.csv", "_x.txt", ".y", "a b/_c/z%20.PDF", ".d/w"):
+        (tmp_path / file).write_bytes(b"" if file == "none.csv" else b"1")
+    got = {r.id: (r.name, r.parents) for r in list_tree(spark, str(tmp_path)).collect()}
+    want = {str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*")}
+    assert set(got) == want == {name for name, _ in fs.walk(str(tmp_path))}
+    assert got["a b/_c/z%20.PDF"] == ("z%20.PDF", ["a b/_c"]) and got["empty"] == ("empty", ["root"])
