@@ -143,6 +143,12 @@ def test_neighbours_of_mixed_lengths(spark):
     assert nearest_matches(spark, values, list(range(0, 3000, 60))) == 1
 
 
+def test_neighbours_in_a_larger_table(spark):
+    values = np.random.default_rng(6).standard_normal((65_536, 64))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    assert nearest_matches(spark, values, list(range(0, 65_536, 1024))) == 1
+
+
 def test_grammar_scores_clauses():
     machine, t = toxicity.grammar(), toxicity
 
