@@ -149,3 +149,22 @@ def in_slices(batches, column: str, limit: int = 4 << 20):
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def joined(words: Words, kept: np.ndarray) -> pa.Array:
+    """The kept words of every text, joined by single spaces."""
+    index, row = np.flatnonzero(kept), words.row()[kept]
+    final = np.ones(len(index), dtype=bool)
+    final[:-1] = row[1:] != row[:-1]
+    starts, sizes = words.starts[index], words.ends[index] - words.starts[index]
+    # Cover each word and, but for a text's last one, the byte after it, which then becomes the space.
+    flags = np.zeros(len(words.data) + 1, dtype=np.int8)
+    flags[starts] += 1
+    flags[starts + sizes] -= 1
+    covered = np.cumsum(flags[:-1], dtype=np.int8).astype(bool)
+    data, gaps = words.data.copy(), (starts + sizes)[~final]
+    covered[gaps], data[gaps] = True, 0x20
+    length = np.bincount(row, weights=sizes + ~final, minlength=len(words.first) - 1).astype(np.int64)
+    cuts = np.concatenate([[0], np.cumsum(length)])
+    text = pa.py_buffer(data[covered].tobytes())
+    return pa.LargeStringArray.from_buffers(len(length), pa.py_buffer(cuts.tobytes()), text).cast(pa.string())
