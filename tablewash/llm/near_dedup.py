@@ -130,7 +130,7 @@ def fewest_differences(x: str, y: str):
 
 def _confirm(length: int, percent: int):
     def run(batches):
-        for batch in in_slices(batches, "text_a", 2 << 20):
+        for batch in in_slices(batches, "text_a", "text_b"):
             row_a, in_a = shingle_sets(split_words(batch.column(2), lower=True), length)
             row_b, in_b = shingle_sets(split_words(batch.column(3), lower=True), length)
             size_a, size_b = (np.bincount(r, minlength=batch.num_rows) for r in (row_a, row_b))

@@ -173,15 +173,15 @@ def _count_clauses(lexicon: Lexicon):
     return run
 
 
-def learn_insults(sample: DataFrame, most: int = 5000, evidence: float = 28.0) -> Lexicon:
+def learn_insults(sample: DataFrame, evidence: float = 28.0) -> Lexicon:
     """Words and word beginnings that mark toxic texts in ``sample`` (``id, text, toxic``).
 
     What counts for a word is after how many different words it occurs in toxic
     and in harmless texts, so that copies of one text don't weigh more than the
     text itself; for a beginning, how many different words start with it.  A
     term is taken by its log-likelihood ratio, and if it is at least 20 times as
-    frequent in toxic texts.  At most ``most`` terms reach the driver, those
-    with the most evidence first.
+    frequent in toxic texts.  The terms reach the driver; their number is bounded
+    by the size of the sample.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("after"))
@@ -204,7 +204,7 @@ def learn_insults(sample: DataFrame, most: int = 5000, evidence: float = 28.0) -
 
     best = found.withColumn("evidence", 2 * (part(k, n * rate) + part(n - k, n * (1 - rate)))).filter(
         (F.col("evidence") >= evidence) & (k / bad > 20 * F.col("good") / good)).orderBy(
-        F.desc("evidence"), "term").limit(most).collect()
+        F.desc("evidence"), "term").collect()
     learned = [r["term"] for r in best]
     return Lexicon({w: INSULT for w in learned if not w.endswith("*")} | general, [w[:-1] for w in learned if w.endswith("*")])
 
@@ -250,6 +250,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     if seen:
         values = np.array([tuple(r) for r in seen], dtype=np.float64)
         weights, bias = fit_weights(values[:, :-1], values[:, -1])
+        bias = min(bias, -1.0)  # where the labels tell nothing, a text without clauses stays harmless
     total = F.lit(bias)
     for kind, weight in zip(KINDS, weights.tolist()):
         total = total + F.log1p(kind) * weight

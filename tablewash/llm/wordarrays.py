@@ -135,14 +135,13 @@ def run_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
         power = mix(power[:-half] * _ODD1 + power[half:])
 
 
-def in_slices(batches, column: str, limit: int = 4 << 20):
-    """Cut Arrow batches into row ranges of about ``limit`` text bytes, so that memory stays bounded.
+def in_slices(batches, *columns: str, limit: int = 4 << 20):
+    """Cut Arrow batches into row ranges of about ``limit`` bytes in the text ``columns``, so that memory stays bounded.
 
-    A text longer than the limit makes a slice of its own.
+    A row longer than the limit makes a slice of its own.
     """
     for batch in batches:
-        text = batch.column(batch.schema.get_field_index(column))
-        _, cuts = text_bytes(text)
+        cuts = sum(text_bytes(batch.column(batch.schema.get_field_index(c)))[1] for c in columns)
         start = 0
         while start < batch.num_rows:
             stop = int(np.searchsorted(cuts, cuts[start] + limit, side="right")) - 1
