@@ -216,7 +216,7 @@ def decode(ids: np.ndarray, cuts: np.ndarray, pieces: Pieces) -> tuple[np.ndarra
 def _encode(pieces: Pieces):
     def run(batches):
         steps = pieces.steps()
-        for batch in in_slices(batches, "text", limit=2 << 20):
+        for batch in in_slices(batches, "text", limit=512 << 10):
             keys = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
             ids, cuts = sample_pieces(batch.column(2), keys, pieces, steps)
             back, where = decode(ids, cuts, pieces)
