@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def qcol(name: str) -> Column:
     """Reference a column by its exact name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def utc_date(time: str) -> Column:
+    """The date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))

@@ -18,7 +18,11 @@ POLL = "after"
 
 
 class CursorStore:
-    """A saved feed position, kept as a one-row table (replaced atomically)."""
+    """A saved feed position: a table to which every save adds a row.
+
+    The greatest row counts, so a stop during a save, or a save repeated after
+    a restart, never moves the position back.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -27,11 +31,11 @@ class CursorStore:
     def load(self, default: int = 0) -> int:
         if not fs.exists(self.path):
             return default
-        rows = self.spark.read.parquet(self.path).select("cursor").collect()
-        return rows[0]["cursor"] if rows else default
+        saved = self.spark.read.schema("cursor BIGINT").parquet(self.path).agg(F.max("cursor")).first()[0]
+        return default if saved is None else saved
 
     def save(self, cursor: int) -> None:
-        write_truncate(self.spark.createDataFrame([(cursor,)], "cursor BIGINT"), self.path)
+        self.spark.createDataFrame([(cursor,)], "cursor BIGINT").coalesce(1).write.mode("append").parquet(self.path)
 
 
 def latest_per_file(changes: DataFrame) -> DataFrame:

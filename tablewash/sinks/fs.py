@@ -64,6 +64,13 @@ def list_data_files(folder: str) -> list[str]:
     return [f.toString() for f in found if not f.getName().startswith((".", "_"))]
 
 
+def folder_names(folder: str, prefix: str) -> list[str]:
+    """Names of the folders directly in ``folder`` that start with ``prefix``."""
+    filesystem, p = _resolve(folder)
+    found = [s.getPath().getName() for s in filesystem.listStatus(p) if s.isDirectory()]
+    return sorted(n for n in found if n.startswith(prefix))
+
+
 def uri(path: str) -> str:
     """The full address of ``path``, with its file system."""
     filesystem, p = _resolve(path)

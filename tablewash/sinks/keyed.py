@@ -1,12 +1,14 @@
 """Upserts into a Parquet table keyed by columns.
 
-The table is hash-partitioned on its key into a fixed number of bucket
-folders (``bucket=<n>``).  An upsert merges the new rows per key with a
-caller-supplied reduction, appends rows with new keys to their buckets as
-extra files, and rewrites only the buckets where an existing key changes:
-those are read, merged with the new rows, staged and swapped in.  Finding
-which keys exist reads only the key columns of the touched buckets.  A
-replayed batch merges to the same result when the reduction is idempotent
+The table is partitioned into a fixed number of buckets by a hash of its key.
+An upsert merges the new rows per key with a caller-supplied reduction.  Rows
+with new keys are appended to their buckets; buckets in which an existing key
+changes are merged and replaced with Spark's dynamic partition overwrite.
+
+An upsert survives a stop at any moment.  The merged buckets are complete in
+``.<name>.buckets`` before any of them is replaced, and the next upsert first
+repeats an unfinished replacement from there.  The stopped batch can then be
+given again: merging it twice changes nothing when the reduction is idempotent
 (as "latest wins", max and OR reductions are).
 """
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.columns import qcol
 from tablewash.sinks import fs
-from tablewash.sinks.tables import replace_folder, staging_path
+from tablewash.sinks.tables import StagedTable, staging_path
 
 BUCKET = "bucket"
 
@@ -41,69 +43,70 @@ class KeyedTable:
 
     def replace_buckets(self, rows: DataFrame, touched: list[int]) -> None:
         """Replace the given buckets with ``rows`` (which must cover exactly those buckets)."""
+        self.finish_replacement(rows.sparkSession)
         self._install(rows.withColumn(BUCKET, self.bucket_of()), touched)
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Merge ``rows`` into the table; returns the buckets it touched.
 
         ``merge`` takes rows with the table's columns and returns one row per
-        key; it must be associative and idempotent (merging a merge again
-        changes nothing), as "latest wins" and max/OR reductions are.  The
-        batch is merged first.  Buckets where only new keys arrive get the
-        new rows appended as extra files; only buckets holding a key that
-        already exists are read, merged and rewritten.  A replayed batch finds
-        its keys present and merges them again, which changes nothing.
+        key; it must be associative and idempotent.  Finding which keys exist
+        reads only the key columns of the touched buckets.
         """
         spark = rows.sparkSession
-        batch = merge(rows).withColumn(BUCKET, self.bucket_of()).persist()
-        try:
+        self.finish_replacement(spark)
+        with StagedTable(merge(rows).withColumn(BUCKET, self.bucket_of()), self.path) as batch:
             touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-            if not touched:
-                return touched
-            rewrite: list[int] = []
-            if fs.exists(self.path):
-                existing = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-                keys = existing.select(*[qcol(k) for k in self.keys], BUCKET)
-                hits = batch.join(keys, [*self.keys, BUCKET], "left_semi")
-                rewrite = sorted(r[0] for r in hits.select(BUCKET).distinct().collect())
-            append = [b for b in touched if b not in rewrite]
-            if rewrite:
-                old = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(rewrite))
-                combined = old.unionByName(batch.filter(F.col(BUCKET).isin(rewrite)).select(*old.columns))
-                merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
-                self._install(merged, rewrite)
-            if append:
-                self._append(batch.filter(F.col(BUCKET).isin(append)), append)
-            return touched
-        finally:
-            batch.unpersist()
-
-    def _append(self, rows: DataFrame, buckets: list[int]) -> None:
-        stage = staging_path(self.path, "append")
-        try:
-            rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(stage)
-            for b in buckets:
-                part = f"{stage}/{BUCKET}={b}"
-                if fs.exists(part):
-                    fs.move_files_into(part, f"{self.path}/{BUCKET}={b}")
-        finally:
-            fs.delete_tree(stage)
+            changed: list[int] = []
+            if touched and fs.exists(self.path):
+                old = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
+                hits = old.select(*[qcol(k) for k in self.keys], BUCKET).join(batch, [*self.keys, BUCKET], "left_semi")
+                changed = sorted(r[0] for r in hits.select(BUCKET).distinct().collect())
+            if changed:
+                both = old.unionByName(batch).filter(F.col(BUCKET).isin(changed))
+                self._install(merge(both.drop(BUCKET)).withColumn(BUCKET, self.bucket_of()), changed)
+            if len(touched) > len(changed):
+                batch.filter(~F.col(BUCKET).isin(changed)).write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        return touched
+
+    @property
+    def _waiting(self) -> str:
+        parent, name = fs.parent_and_name(self.path)
+        return f"{parent}/.{name}.buckets"
+
+    def finish_replacement(self, spark: SparkSession) -> bool:
+        """Repeat a replacement of buckets that a stopped job left unfinished; says whether there was one."""
+        if not fs.exists(self._waiting):
+            return False
+        self._overwrite(spark)
+        fs.move(self._waiting, staging_path(self.path, "replaced"))  # only the run that made it may remove it
+        return True
 
     def _install(self, merged: DataFrame, touched: list[int]) -> None:
+        """Write the merged buckets aside, then replace the table's with them."""
+        spark = merged.sparkSession
         stage = staging_path(self.path, "upsert")
         try:
-            merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(stage)
-            fs.make_dirs(self.path)
-            for b in touched:
-                part = f"{stage}/{BUCKET}={b}"
-                dest = f"{self.path}/{BUCKET}={b}"
-                if fs.exists(part):
-                    replace_folder(dest, lambda d, part=part: fs.move(part, d))
-                elif fs.exists(dest):
-                    empty = merged.sparkSession.createDataFrame([], merged.drop(BUCKET).schema)
-                    replace_folder(dest, lambda d: empty.write.parquet(d))
-        finally:
+            merged.write.partitionBy(BUCKET).parquet(stage)
+            emptied = [b for b in touched if not fs.exists(f"{stage}/{BUCKET}={b}")]
+            if emptied:  # the table's buckets lose all their rows
+                spark.createDataFrame([(b,) for b in emptied], f"{BUCKET} int").write.parquet(f"{stage}/_emptied")
+        except BaseException:
             fs.delete_tree(stage)
+            raise
+        fs.move(stage, self._waiting)  # from here on the replacement will happen
+        self._overwrite(spark)
+        fs.delete_tree(self._waiting)
+
+    def _overwrite(self, spark: SparkSession) -> None:
+        if fs.folder_names(self._waiting, BUCKET + "="):
+            rows = spark.read.parquet(self._waiting)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+        if fs.exists(f"{self._waiting}/_emptied"):
+            for (bucket,) in spark.read.parquet(f"{self._waiting}/_emptied").collect():  # at most one per bucket
+                part = f"{self.path}/{BUCKET}={bucket}"
+                if fs.exists(part):
+                    spark.createDataFrame([], spark.read.parquet(part).schema).write.mode("overwrite").parquet(part)
 
 
 def latest_per_key(keys: list[str], order: list[F.Column]) -> Callable[[DataFrame], DataFrame]:

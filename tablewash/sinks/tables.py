@@ -1,18 +1,22 @@
 """Write modes for Parquet tables stored at a path.
 
 * append: add rows; a rerun duplicates them.
-* truncate: replace the rows.  New rows are staged in a hidden sibling folder
-  and swapped in only after the write job succeeded, so a failed job leaves
-  the old rows in place.  An empty input leaves an empty table.
+* truncate: replace the rows.  New rows are written to a hidden sibling folder
+  first, so a failed job leaves the old rows in place.  An empty input leaves
+  an empty table.
 * if_empty: write only into a missing or row-less target, else refuse.
 * target_schema: no declared schema; conform rows by name to the existing
   target and replace its rows.
 
 A declared schema creates the table when it is missing: rows are selected in
 schema order with strict casts (missing columns become NULL, extra columns are
-an error).  Full atomicity across readers or across two tables would need a
-transactional table format; the staging protocol protects against failed
-jobs, which is what the load jobs need.
+an error).
+
+A replacement survives a stop at any moment.  The complete new content lies in
+``.<name>.next`` until it has taken the table's place; whoever writes to the
+table next, or calls :func:`finish_replacement`, first repeats an unfinished
+replacement from there.  One job at a time may write to a table.  Readers that
+must never see a table without rows need a transactional table format.
 """
 
 from __future__ import annotations
@@ -60,35 +64,57 @@ def staging_path(path: str, tag: str) -> str:
     return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
+def _next(path: str) -> str:
+    """Where the complete new content of ``path`` waits to take its place."""
+    parent, name = fs.parent_and_name(path)
+    return f"{parent}/.{name}.next"
+
+
 def replace_folder(path: str, produce: Callable[[str], None]) -> None:
-    """Run ``produce(stage)`` to fill a staging folder, then swap it in at ``path``.
+    """Run ``produce(stage)`` to fill a staging folder, then put its content at ``path``.
 
     If ``produce`` fails, the staging folder (made here) is removed and the
-    existing folder is untouched.  The replaced folder is kept as a hidden
-    sibling (``.<name>.replaced-<id>``), invisible to Spark readers, so the
-    previous rows can be recovered; removing old versions is left to the
-    owner's retention policy.
+    existing folder is untouched.  An existing folder must be a Parquet table.
     """
+    finish_replacement(path)
     stage = staging_path(path, "staging")
     try:
         produce(stage)
     except BaseException:
         fs.delete_tree(stage)
         raise
-    old = None
-    if fs.exists(path):
-        old = staging_path(path, "replaced")
-        fs.move(path, old)
-    try:
-        fs.move(stage, path)
-    except BaseException:
-        if old is not None:
-            fs.move(old, path)
-        raise
+    fs.move(stage, _next(path))  # from here on the replacement will happen
+    if _take_place(path):
+        fs.delete_tree(_next(path))
+
+
+def _take_place(path: str) -> bool:
+    """Bring the waiting content to ``path``; says whether it also stays where it waited."""
+    if not fs.exists(path):
+        fs.move(_next(path), path)
+        return False
+    spark = SparkSession.active()
+    spark.read.parquet(_next(path)).write.mode("overwrite").parquet(path)
+    return True
+
+
+def finish_replacement(path: str) -> bool:
+    """Repeat a replacement of ``path`` that a stopped job left unfinished; says whether there was one.
+
+    All writers call this first.  Call it before reading a table whose last
+    writer may have been stopped.  What a stopped job left behind is kept under
+    another hidden name, as only its own run may remove it.
+    """
+    if not fs.exists(_next(path)):
+        return False
+    if _take_place(path):
+        fs.move(_next(path), staging_path(path, "replaced"))
+    return True
 
 
 def write_append(df: DataFrame, path: str, schema=None) -> None:
     """Add rows to the table at ``path`` (created from ``schema`` when given and missing)."""
+    finish_replacement(path)
     _prepare(df, schema).write.mode("append").parquet(path)
 
 
@@ -101,6 +127,7 @@ def write_truncate(df: DataFrame, path: str, schema=None) -> None:
 def write_if_empty(df: DataFrame, path: str, schema=None) -> None:
     """Write rows only into a missing or empty table; refuse a table with rows."""
     spark = df.sparkSession
+    finish_replacement(path)
     if table_has_rows(spark, path):
         raise TargetError(f"target {path} already has rows")
     out = _prepare(df, schema)
@@ -113,6 +140,7 @@ def write_if_empty(df: DataFrame, path: str, schema=None) -> None:
 
 def target_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema of the existing table at ``path``; fails when it is missing."""
+    finish_replacement(path)
     if not fs.exists(path):
         raise TargetError(f"target {path} does not exist")
     return spark.read.parquet(path).schema
@@ -178,6 +206,7 @@ class StagedSides:
 
     def append_to(self, side: str, target: str) -> None:
         """Add this side's files to ``target`` (created if missing)."""
+        finish_replacement(target)
         if self.has(side):
             fs.move_files_into(self.part(side), target)
         elif not fs.exists(target):
@@ -250,6 +279,7 @@ __all__ = [
     "SchemaError",
     "TargetError",
     "export_csv",
+    "finish_replacement",
     "read_exported_csv",
     "replace_folder",
     "table_exists",
@@ -275,6 +305,7 @@ class StagedTable:
     def __init__(self, df: DataFrame, near: str):
         self.spark = df.sparkSession
         self.path = staging_path(near, "stage")
+        self.schema = df.schema
         try:
             df.write.mode("errorifexists").parquet(self.path)
         except BaseException:
@@ -282,7 +313,7 @@ class StagedTable:
             raise
 
     def __enter__(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def __exit__(self, *exc) -> None:
         fs.delete_tree(self.path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewash.functions.columns import utc_date
 from tablewash.operators import cleansing as C
 from tablewash.operators import records as R
 from tablewash.sinks import batches
@@ -68,7 +69,7 @@ def dedup(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None
     parsed = parse_messages(stream).select("message_id", "publish_time", *PERSON_FIELDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("publish_date", F.to_date("publish_time"))
+        dated = batch.withColumn("publish_date", utc_date("publish_time"))
         batches.append_unseen(dated, target, ["message_id"], "publish_date")
 
     return _start(parsed.writeStream.foreachBatch(write), None, checkpoint, trigger)
