@@ -6,7 +6,8 @@ Spark's ``binaryFile`` source yields for files on a file system.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.plans.people import cleanse_to_tables
 from tablewash.session import new_folder, read_table
@@ -57,6 +58,18 @@ def person_header_csv_load(spark: SparkSession, data_dir: str, pattern: str = PE
     return spark.read.parquet(target)
 
 
+def load_stored_files(files: DataFrame, target: str, refused: str, compression: Column | None = None) -> None:
+    """Header-driven load of every file that can be unpacked, with its name, replacing ``target``.
+
+    Files that can't be unpacked go to ``refused`` with the reason.  Each file is
+    unpacked once.
+    """
+    with tables.StagedTable(FS.unpacked(files, compression), target) as opened:
+        tables.write_truncate(FS.refused(opened), refused)
+        readable = opened.filter(F.col("error").isNull() & (F.length("content") > 0))
+        tables.write_truncate(FS.mapped_records(readable, PERSON_HEADER_MAPPING, keep_file_name=True), target)
+
+
 def person_csv_to_clean_table(spark: SparkSession, data_dir: str, pattern: str = PERSON_CSV_PATTERN) -> DataFrame:
     """Header-driven load cleansed with the rule table; UUIDs are assigned
     before the split and written once, so both sides keep them."""

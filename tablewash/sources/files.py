@@ -5,12 +5,13 @@ Spark's ``binaryFile`` source produces exactly that from any Hadoop-compatible
 file system (:func:`binary_files`), and a table of stored files has the same
 shape, so every operator below works on both.
 
-Decompression is chosen by extension (``.gz``: gzip).  Lines end at LF, CRLF
+Compression (gzip, bzip2 or deflate) is told by the file's ending or stated per
+file.  Lines end at LF, CRLF
 or a lone CR; the terminator is dropped and a final terminator does not start
 another line.  CSV records follow RFC 4180 (double quotes, doubled quotes,
-line breaks inside quotes).  Splitting and parsing run in the JVM; only gzip
-inflation is a vectorised Python helper, because Spark has no built-in gzip
-function for binary columns.
+line breaks inside quotes).  Splitting and parsing run in the JVM; only
+unpacking is a vectorised Python helper, because Spark has no such function for
+binary columns.
 
 A file is handled by one task, as Spark's own readers do for compressed or
 multi-line CSV input; large uncompressed line files are better read with
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import itertools
 import re
 import zlib
 
@@ -143,44 +145,82 @@ def expand_manifest(manifest: DataFrame, files: DataFrame, partitions: int | Non
     return matched.repartition(partitions, "file_name") if partitions else matched.repartition("file_name")
 
 
-_INFLATE = {".gz": gzip.decompress, ".bz2": bz2.decompress}
-_UNSUPPORTED = [".zip", ".zst", ".xz", ".lz4", ".snappy", ".7z"]
+def manifest_files(files: DataFrame, manifest: DataFrame, at_once: int = 500) -> DataFrame:
+    """``file_name, content, compression``: the files that a manifest of ``pattern, compression`` names.
 
-
-@F.pandas_udf(T.BinaryType())
-def _inflate(names: pd.Series, contents: pd.Series) -> pd.Series:
-    """Decompress whole files by extension (Arrow batches); a damaged file fails by name."""
-    def one(name, data):
-        if data is None:
-            return None
+    Wildcards may stand in any part of a pattern and never match '/'.  A file is
+    returned once for each manifest row that matches it; a pattern may match
+    nothing.  Patterns are compared with the names where the files are read, so
+    contents are never shuffled; a long manifest is worked off in several scans.
+    """
+    rows = manifest.select("pattern", "compression").orderBy("pattern", "compression").toLocalIterator()
+    found = None
+    while part := list(itertools.islice(rows, at_once)):
+        hits = F.array(*[F.when(F.col("file_name").rlike(glob_to_regex(r["pattern"])), F.lit(r["compression"] or "auto")) for r in part])
+        named = files.select("file_name", "content", hits.alias("hits"))
+        matched = named.select("file_name", "content", F.explode(F.array_compact("hits")).alias("compression"))
+        found = matched if found is None else found.unionByName(matched)
+    return files.select("file_name", "content", F.lit("auto").alias("compression")).limit(0) if found is None else found
+
+
+_UNPACK = {"gzip": gzip.decompress, "bzip2": bz2.decompress, "deflate": zlib.decompress}
+_ENDINGS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
+_TEXT_ENDINGS = ["", ".csv", ".txt", ".text", ".tsv", ".psv", ".dat", ".log"]
+
+
+def compression_of(name: Column | str = "file_name") -> Column:
+    """The compression that a file name's ending tells: ``none`` for text, NULL for an ending not known."""
+    ending = F.regexp_extract(F.lower(F.coalesce(name, F.lit(""))), r"(\.[^./]*)?$", 1)
+    found = F.when(ending.isin(_TEXT_ENDINGS), "none")
+    for end, kind in _ENDINGS.items():
+        found = found.when(ending == end, kind)
+    return found
+
+
+@F.pandas_udf(T.StructType().add("content", T.BinaryType()).add("error", T.StringType()))
+def _unpack(kinds: pd.Series, contents: pd.Series) -> pd.DataFrame:
+    """Unpack whole files (Arrow batches); what can't be unpacked becomes an error."""
+    def one(kind, data):
         try:
-            return _INFLATE[name[name.rindex("."):].lower()](bytes(data))
+            return bytes(data) and _UNPACK[kind](bytes(data)), None
         except (OSError, EOFError, ValueError, zlib.error) as error:
-            raise ValueError(f"damaged compressed file {name}: {error}") from error
+            return None, f"damaged {kind} data: {error}"
 
-    return pd.Series([one(n, d) for n, d in zip(names, contents)], dtype=object)
+    return pd.DataFrame([one(k, d) for k, d in zip(kinds, contents)], columns=["content", "error"], dtype=object)
 
 
-def decompressed(files: DataFrame) -> DataFrame:
-    """File table with ``content`` inflated by extension and ``compressed`` flagged.
+def unpacked(files: DataFrame, compression: Column | None = None) -> DataFrame:
+    """``file_name, content, compressed, error``: every file unpacked, or why it is refused.
 
-    ``.gz`` and ``.bz2`` files pass through Python; the others stay in the JVM.
-    A damaged file, or one of another compression type, fails the job with its
-    name, so that no records are lost unnoticed.
+    ``compression`` says per file ``gzip``, ``bzip2``, ``deflate``, ``none`` or
+    ``auto``; ``auto``, the default, goes by the file's ending.  A damaged file
+    and one with an unknown ending or compression get an ``error`` and no
+    content, so that one bad file never stops a load and never counts as empty.
+    Packed files pass through Python; the others stay in the JVM.
     """
-    name = F.lower(F.coalesce("file_name", F.lit("")))
-    packed = F.lit(False)
-    for end in _INFLATE:
-        packed = packed | name.endswith(end)
-    refused = F.lit(False)
-    for end in _UNSUPPORTED:
-        refused = refused | name.endswith(end)
-    content = F.when(refused, F.raise_error(F.concat(F.lit("unsupported compression: "), "file_name")).cast("binary")).otherwise(F.col("content"))
-    inflated = files.filter(packed).select(
-        "file_name", _inflate(F.col("file_name"), F.col("content")).alias("content"), F.lit(True).alias("compressed")
-    )
-    plain = files.filter(~packed).select("file_name", content.alias("content"), F.lit(False).alias("compressed"))
-    return plain.unionByName(inflated)
+    stated = F.lit("auto") if compression is None else F.coalesce(compression, F.lit("auto"))
+    kind = F.when(stated == "auto", compression_of()).otherwise(stated)
+    known = files.select("file_name", "content", F.coalesce(kind, F.lit("unknown")).alias("kind"))
+    packed = F.col("kind").isin(list(_UNPACK)) & F.col("content").isNotNull()
+    opened = known.filter(packed).select("file_name", _unpack("kind", "content").alias("u")).select(
+        "file_name", "u.content", F.lit(True).alias("compressed"), "u.error")
+    fine = F.col("kind").isin("none", *_UNPACK)
+    return known.filter(~packed).select(
+        "file_name", F.when(fine, F.col("content")).alias("content"), F.lit(False).alias("compressed"),
+        F.when(~fine, F.lit("unknown compression")).alias("error")).unionByName(opened)
+
+
+def refused(opened: DataFrame) -> DataFrame:
+    """``file_name, error`` of the files that :func:`unpacked` refused."""
+    return opened.filter(F.col("error").isNotNull()).select("file_name", "error")
+
+
+def decompressed(files: DataFrame) -> DataFrame:
+    """``file_name, content, compressed`` of all files; a refused file fails the job with its name."""
+    reason = F.concat(F.col("error"), F.lit(" in "), F.coalesce("file_name", F.lit("a file without a name")))
+    return unpacked(files).select(
+        "file_name", F.when(F.col("error").isNotNull(), F.raise_error(reason).cast("binary")).otherwise(F.col("content")).alias("content"),
+        "compressed")
 
 
 def _text(content: Column) -> Column:
@@ -223,14 +263,14 @@ def _fields(raw_record: Column) -> Column:
     return unquote_csv(split_csv(raw_record))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """One row per CSV data record: file_name, header, record_no (1-based), fields.
+def csv_records(opened: DataFrame) -> DataFrame:
+    """One row per CSV data record of unpacked files: file_name, header, record_no (1-based), fields.
 
     The first record of each file is its header and travels with every row
     of that file, so header-driven mapping needs no join.  Blank lines are
     not records; fields are unquoted text.
     """
-    arrays = _record_arrays(decompressed(files).select("file_name", "content"))
+    arrays = _record_arrays(opened.select("file_name", "content"))
     with_header = arrays.select("file_name", _fields(F.get("__r", 0)).alias("header"), "__r")
     data = with_header.select(
         "file_name", "header", F.posexplode(F.slice("__r", 2, 2_147_483_647)).alias("__pos", "__rec")
@@ -246,15 +286,12 @@ def csv_records(files: DataFrame) -> DataFrame:
 def header_layouts(files: DataFrame) -> DataFrame:
     """Per non-empty file: header columns, number of data records, compressed flag."""
     nonempty = files.filter(F.length("content") > 0)
-    inflated = decompressed(nonempty)
-    arrays = _record_arrays(inflated.select("file_name", "content")).withColumn(
-        "compressed", F.lower("file_name").endswith(".gz")
-    )
+    arrays = _record_arrays(decompressed(nonempty).select("file_name", "content"))
     return arrays.select(
         "file_name",
         F.coalesce(_fields(F.get("__r", 0)), F.array().cast("array<string>")).alias("columns"),
         F.greatest(F.size("__r") - 1, F.lit(0)).cast("bigint").alias("records"),
-        "compressed",
+        (compression_of() != "none").alias("compressed"),
     )
 
 
@@ -266,7 +303,12 @@ def header_mapped_rows(files: DataFrame, mapping: dict[str, str], keep_file_name
     empty field, or one missing from a short record, is ''.  With
     ``keep_file_name`` the file's name comes first.
     """
-    recs = csv_records(files.filter(F.length("content") > 0))
+    return mapped_records(decompressed(files.filter(F.length("content") > 0)), mapping, keep_file_name)
+
+
+def mapped_records(opened: DataFrame, mapping: dict[str, str], keep_file_name: bool = False) -> DataFrame:
+    """:func:`header_mapped_rows` of files that are unpacked already."""
+    recs = csv_records(opened)
     cols = []
     for source, target in mapping.items():
         pos = F.array_position("header", F.lit(source))
