@@ -5,7 +5,7 @@ numbers, as produced by :mod:`tablewash.sources.files` from real files.  Line 1
 of each file is a header; empty lines are skipped.
 
 Three parsers share one record layout (a list of ``(name, kind)`` with kind
-``long``, ``double`` or ``string``):
+``long``, ``double``, ``string`` or one of the SQL types in ``_typed``):
 
 * strict: split on every comma with no quoting; at least as many fields as
   the layout, extras ignored; typed fields must parse.  A file with any bad
@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewash.functions.delimited import (
     csv_fields_well_formed,
@@ -33,7 +34,7 @@ from tablewash.functions.delimited import (
     split_plain,
     unquote_csv,
 )
-from tablewash.functions.numbers import parse_double, parse_long
+from tablewash.functions.numbers import parse_date, parse_decimal, parse_double, parse_long
 from tablewash.operators.common import keep_filters_above
 
 Layout = list[tuple[str, str]]
@@ -70,7 +71,21 @@ def _typed(raw: Column, kind: str) -> Column:
         return parse_long(raw)
     if kind == "double":
         return parse_double(raw)
-    return raw
+    if kind in ("int", "smallint", "tinyint"):
+        return parse_long(raw, kind)
+    if kind.startswith("decimal"):
+        return parse_decimal(raw, kind)
+    if kind == "date":
+        return parse_date(raw)
+    if kind == "string":
+        return raw
+    raise ValueError(f"no text format for columns of type {kind}")
+
+
+def schema_layout(schema: T.StructType) -> Layout:
+    """The record layout of a table's columns, in their own types."""
+    kinds = {sql: kind for kind, sql in SQL_TYPES.items()}
+    return [(f.name, kinds.get(f.dataType.simpleString(), f.dataType.simpleString())) for f in schema.fields]
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

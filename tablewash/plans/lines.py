@@ -152,13 +152,13 @@ def bulk_load_csv(
     target: str,
     mode: str,
     schema=None,
-    budget: int = 0,
+    budget: int | None = 0,
 ) -> int:
-    """Bulk CSV load with a bad-line budget; returns the number of bad lines.
+    """Bulk CSV load with a bad-line budget (None: any number); returns the number of bad lines.
 
     ``mode`` is ``if_empty`` (target must be missing or empty; ``schema`` is
-    declared) or ``truncate_target_schema`` (target must exist; its schema
-    applies by column name).  Rows are parsed and staged in one pass; the bad
+    declared) or ``truncate_target_schema`` (target must exist; its columns and
+    their types apply).  Rows are parsed and staged in one pass; the bad
     side is counted from the staging folder; above the budget the job fails
     and the target is untouched.
     """
@@ -171,14 +171,14 @@ def bulk_load_csv(
         declared = tables.target_schema(spark, target)
     else:
         raise ValueError(f"unknown bulk load mode {mode!r}")
-    layout = [(f.name, _kind(f.dataType.simpleString())) for f in declared.fields]
+    layout = R.schema_layout(declared)
     parsed = R.parse_csv_exact(lines, layout)
     sided = parsed.select(
         *[n for n, _ in layout], F.when(F.col("ok"), F.lit("good")).otherwise(F.lit("bad")).alias("__side")
     )
     with tables.StagedSides(sided, "__side", target, schema=declared) as staged:
         bad = staged.count("bad")
-        if bad > budget:
+        if budget is not None and bad > budget:
             raise BudgetExceeded(f"{bad} bad lines, budget {budget}")
         if mode == "if_empty" and tables.table_has_rows(spark, target):
             raise tables.TargetError(f"target {target} already has rows")
@@ -186,19 +186,11 @@ def bulk_load_csv(
     return bad
 
 
-def _kind(sql_type: str) -> str:
-    return {"bigint": "long", "double": "double", "string": "string"}[sql_type]
-
-
-def _bad_csv_lines(lines: DataFrame) -> int:
-    return R.parse_csv_exact(lines, R.SALES_LAYOUT).filter(~F.col("ok")).count()
-
-
 def avocado_bulk_load_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk load into a missing target with the budget set to the bad-line count."""
+    """Bulk load into a missing target, whatever the number of bad lines."""
     lines = read_table(spark, data_dir, "avocado_lines")
     target = new_folder(spark, "avocado_bulk_load_if_empty")
-    bulk_load_csv(lines, target, "if_empty", schema=SALES_SCHEMA, budget=_bad_csv_lines(lines))
+    bulk_load_csv(lines, target, "if_empty", schema=SALES_SCHEMA, budget=None)
     return spark.read.parquet(target)
 
 
@@ -211,7 +203,20 @@ def avocado_bulk_load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
         SALES_SCHEMA,
     )
     tables.write_append(earlier, target, schema=SALES_SCHEMA)
-    bulk_load_csv(lines, target, "truncate_target_schema", budget=_bad_csv_lines(lines))
+    bulk_load_csv(lines, target, "truncate_target_schema", budget=None)
+    return spark.read.parquet(target)
+
+
+# A price table whose owner chose exact and small types.
+PRICES_SCHEMA = "Index INT, Date DATE, " + ", ".join(
+    f"{name} DECIMAL(18,2)" for name, kind in R.SALES_LAYOUT if kind == "double") + ", type STRING, year INT, region STRING"
+
+
+def avocado_load_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk load under an existing target's dates, decimals and small integers, replacing its rows."""
+    target = new_folder(spark, "avocado_load_declared_types")
+    tables.write_append(spark.createDataFrame([], PRICES_SCHEMA), target)
+    bulk_load_csv(read_table(spark, data_dir, "avocado_lines"), target, "truncate_target_schema", budget=None)
     return spark.read.parquet(target)
 
 
