@@ -109,6 +109,14 @@ def _finish(df: DataFrame, layout: Layout, ok: Column, passthrough: list[str]) -
     return with_ok.select(*passthrough, "ok", *cols)
 
 
+def typed_columns(rows: DataFrame, layout: Layout, parts: str, keep: list[str]) -> DataFrame:
+    """``ok`` and the typed fields of text fields in layout order, which must all be there; numbers must be finite."""
+    typed = _typed_step(rows, layout, parts, keep)
+    checks = [F.get(F.col(parts), i).isNotNull() if k == "string" else F.abs(F.col(f"__t{i}")) < F.lit(float("inf")) if k == "double"
+              else F.col(f"__t{i}").isNotNull() for i, (_, k) in enumerate(layout)]
+    return _finish(typed, layout, reduce(lambda a, b: a & b, checks), keep)
+
+
 def parse_strict(lines: DataFrame, layout: Layout, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Each data line with ``ok`` and its typed fields (NULL when not ok).
 

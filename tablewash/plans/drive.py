@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewash.operators import catalog as K
 from tablewash.operators import changes as CH
+from tablewash.operators import sheets as S
 from tablewash.session import new_folder, read_table
 from tablewash.sinks import fs
 from tablewash.sinks.keyed import KeyedTable, latest_per_key
-from tablewash.sinks.tables import write_truncate
+from tablewash.sinks.tables import StagedTable, write_truncate
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +139,51 @@ def land_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read(spark).select("id", "staged_name", "mimeType", "content", "seq")
 
 
+def follow_price_sheets(catalog: DataFrame, changes: DataFrame, blobs: DataFrame, out: str) -> int:
+    """Make the price table follow the drive's CSV files; returns the number of files that changed since the last run.
+
+    ``<out>/files`` remembers with which change each file was loaded, or why it
+    was refused; ``prices`` and ``quarantine`` hold the good and bad records by
+    file.  A file whose latest change is another one is read again and its rows
+    are replaced; the rows of a removed or unlisted file go.  ``files`` is
+    written last, so a stopped run is simply repeated.
+    """
+    spark = catalog.sparkSession
+    prices, quarantine, files = (KeyedTable(f"{out}/{name}", ["file_id"], 16) for name in ("prices", "quarantine", "files"))
+    latest = CH.latest_per_file(changes).select(F.col("fileId").alias("id"), "last_seq", "removed")
+    listed = catalog.filter(F.col("mimeType") == "text/csv").select("id").distinct().join(blobs.select("id"), "id", "left_semi")
+    wanted = listed.join(latest, "id", "left").filter(~F.coalesce("removed", F.lit(False))).select(
+        F.col("id").alias("file_id"), F.coalesce("last_seq", F.lit(0)).alias("seq"))
+    files.finish_replacement(spark)
+    loaded = files.read(spark, "file_id string, seq bigint, error string").select("file_id", F.col("seq").alias("loaded"))
+    different = wanted.join(loaded, "file_id", "full").filter(~F.col("seq").eqNullSafe(F.col("loaded"))).drop("loaded")
+    with StagedTable(different, out + "/files") as changed:
+        count = changed.count()
+        if not count:
+            return 0
+        contents = changed.filter("seq is not null").join(blobs, F.col("file_id") == F.col("id")).select(F.col("file_id").alias("file_name"), "content")
+        with StagedTable(S.open_sheets(contents, S.PRICE_LAYOUT), out + "/files") as opened:
+            with StagedTable(S.sheet_records(opened, S.PRICE_LAYOUT).withColumnRenamed("file_name", "file_id"), out + "/files") as records:
+                prices.replace_keys(changed, records.filter("ok").drop("ok", "record"))
+                quarantine.replace_keys(changed, records.filter("not ok").select("file_id", "record"))
+            errors = opened.select(F.col("file_name").alias("file_id"), "error")
+            files.replace_keys(changed, changed.filter("seq is not null").join(errors, "file_id", "left"))
+    return count
+
+
+def refused_price_sheets(spark: SparkSession, out: str) -> DataFrame:
+    """``file_id, seq, error`` of the files that :func:`follow_price_sheets` refused."""
+    return KeyedTable(f"{out}/files", ["file_id"]).read(spark, "file_id string, seq bigint, error string").filter("error is not null")
+
+
+def drive_price_sheets_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price records inside the drive's CSV files, one row per good record."""
+    out = new_folder(spark, "drive_price_sheets_load")
+    follow_price_sheets(_catalog(spark, data_dir), _changes(spark, data_dir), read_table(spark, data_dir, "file_blobs"), out)
+    prices = KeyedTable(f"{out}/prices", ["file_id"]).read(spark, "file_id string, region string, week bigint, price double")
+    return prices.select("file_id", "region", "week", "price")
+
+
 # Expected-result SQL (DuckDB dialect), used by the tests.
 _LOADABLE = "('text/csv', 'text/plain', 'application/vnd.ms-excel', 'application/vnd.openxmlformats-officedocument.spreadsheetml.sheet', 'application/vnd.ms-excel.sheet.binary.macroenabled.12')"
 _ENTRIES = "(SELECT DISTINCT id, name, mimeType, parents FROM drive_files)"

@@ -35,7 +35,10 @@ class KeyedTable:
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[qcol(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All rows; with ``schema``, a missing table reads as empty."""
+        if schema is not None and not fs.exists(self.path):
+            return spark.createDataFrame([], schema)
         return spark.read.parquet(self.path).drop(BUCKET)
 
     def read_buckets(self, spark: SparkSession, touched: list[int]) -> DataFrame:
@@ -46,6 +49,22 @@ class KeyedTable:
         self.finish_replacement(rows.sparkSession)
         self._install(rows.withColumn(BUCKET, self.bucket_of()), touched)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Let ``rows``, any number per key, take the place of all rows of the given ``keys``.
+
+        A key without new rows disappears.  ``rows`` may only have these keys.
+        """
+        spark = rows.sparkSession
+        self.finish_replacement(spark)
+        named = keys.select(*[qcol(k) for k in self.keys]).distinct().withColumn(BUCKET, self.bucket_of())
+        touched = sorted(r[0] for r in named.select(BUCKET).distinct().collect())
+        new = rows.withColumn(BUCKET, self.bucket_of())
+        if touched and fs.exists(self.path):
+            old = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
+            new = old.join(named, [*self.keys, BUCKET], "left_anti").select(*new.columns).unionByName(new)
+        if touched:
+            self._install(new, touched)
+
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Merge ``rows`` into the table; returns the buckets it touched.
 

@@ -245,17 +245,18 @@ def lines(files: DataFrame) -> DataFrame:
 _CSV_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++|")*+(?:\r\n|\r|\n|$)'
 
 
-def _record_arrays(files: DataFrame) -> DataFrame:
-    """Per file: ``__r``, its raw CSV records (terminators removed, blank lines dropped)."""
+def raw_records(files: DataFrame, *keep: str) -> DataFrame:
+    """Per file: ``records``, its raw CSV records (terminators removed, blank lines dropped), and the columns to ``keep``."""
     recs = files.select(
-        "file_name", F.regexp_extract_all(_text(F.col("content")), F.lit(_CSV_RECORD), 0).alias("__r")
+        "file_name", *keep, F.regexp_extract_all(_text(F.col("content")), F.lit(_CSV_RECORD), 0).alias("records")
     )
     return recs.select(
         "file_name",
+        *keep,
         F.filter(
-            F.transform("__r", lambda r: F.regexp_replace(r, r"(\r\n|\r|\n)$", "")),
+            F.transform("records", lambda r: F.regexp_replace(r, r"(\r\n|\r|\n)$", "")),
             lambda r: r != "",
-        ).alias("__r"),
+        ).alias("records"),
     )
 
 
@@ -270,27 +271,27 @@ def csv_records(opened: DataFrame) -> DataFrame:
     of that file, so header-driven mapping needs no join.  Blank lines are
     not records; fields are unquoted text.
     """
-    arrays = _record_arrays(opened.select("file_name", "content"))
-    with_header = arrays.select("file_name", _fields(F.get("__r", 0)).alias("header"), "__r")
+    arrays = raw_records(opened.select("file_name", "content"))
+    with_header = arrays.select("file_name", _fields(F.get("records", 0)).alias("header"), "records")
     data = with_header.select(
-        "file_name", "header", F.posexplode(F.slice("__r", 2, 2_147_483_647)).alias("__pos", "__rec")
+        "file_name", "header", F.posexplode(F.slice("records", 2, 2_147_483_647)).alias("__pos", "record")
     )
     return data.select(
         "file_name",
         "header",
         (F.col("__pos") + 1).cast("bigint").alias("record_no"),
-        _fields(F.col("__rec")).alias("fields"),
+        _fields(F.col("record")).alias("fields"),
     )
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """Per non-empty file: header columns, number of data records, compressed flag."""
     nonempty = files.filter(F.length("content") > 0)
-    arrays = _record_arrays(decompressed(nonempty).select("file_name", "content"))
+    arrays = raw_records(decompressed(nonempty).select("file_name", "content"))
     return arrays.select(
         "file_name",
-        F.coalesce(_fields(F.get("__r", 0)), F.array().cast("array<string>")).alias("columns"),
-        F.greatest(F.size("__r") - 1, F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(_fields(F.get("records", 0)), F.array().cast("array<string>")).alias("columns"),
+        F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint").alias("records"),
         (compression_of() != "none").alias("compressed"),
     )
 
