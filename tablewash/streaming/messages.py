@@ -7,19 +7,26 @@ Every job is restartable from its checkpoint without loss or repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewash.functions.columns import utc_date
 from tablewash.operators import cleansing as C
+from tablewash.operators import history as H
 from tablewash.operators import records as R
 from tablewash.sinks import batches
 from tablewash.sinks.keyed import KeyedTable, latest_per_key
+from tablewash.streaming.sources import broker_messages
 
 PERSON_FIELDS = [n for n, _ in R.PERSON_LAYOUT]
 
 
+def _by_number() -> list[Column]:
+    """Message ids in numeric order; those that aren't numbers come first."""
+    return [F.col("message_id").try_cast("decimal(38,0)"), F.col("message_id")]
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Messages with their parsed person fields; dropped messages are gone."""
     return R.parse_lenient(messages, R.PERSON_LAYOUT)
@@ -80,9 +87,7 @@ def upsert_latest(stream: DataFrame, target: str, checkpoint: str, buckets: int
     numeric message_id.  Late, older messages never replace a newer one."""
     parsed = parse_messages(stream).select(*PERSON_FIELDS, "publish_time", "message_id")
     table = KeyedTable(target, ["ID"], buckets)
-    merge = latest_per_key(
-        ["ID"], [F.col("publish_time"), F.col("message_id").try_cast("decimal(38,0)"), F.col("message_id")]
-    )
+    merge = latest_per_key(["ID"], [F.col("publish_time"), *_by_number()])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, merge)
@@ -90,6 +95,30 @@ def upsert_latest(stream: DataFrame, target: str, checkpoint: str, buckets: int
     return _start(parsed.writeStream.foreachBatch(write), None, checkpoint, trigger)
 
 
+def record_history(
+    records: DataFrame, messages: str, history: str, checkpoint: str, buckets: int = 64, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep every version of each person's record, from broker records in any order.
+
+    ``messages`` holds what was said about each ID and when; ``history`` the
+    versions with the spans in which they were valid.  A late message may split
+    or move spans, so the versions of the touched buckets are cut anew from all
+    their messages.  A repeated batch leaves both tables as they are.
+    """
+    parsed = parse_messages(broker_messages(records)).select(*PERSON_FIELDS, "publish_time", "message_id")
+    told, spans = KeyedTable(messages, ["ID"], buckets), KeyedTable(history, ["ID"], buckets)
+    # Of messages with the same time, the one with the greatest number counts.
+    merge = latest_per_key(["ID", "publish_time"], _by_number())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = told.upsert(batch, merge)
+        if touched:
+            known = told.read_buckets(batch.sparkSession, touched)
+            spans.replace_buckets(H.versions(known, "ID", "publish_time", PERSON_FIELDS[1:]), touched)
+
+    return _start(parsed.writeStream.foreachBatch(write), None, checkpoint, trigger)
+
+
 def distinct_ids(stream: DataFrame, target: str, checkpoint: str, lg_config_k: int = 16, trigger: dict | None = None) -> StreamingQuery:
     """Kept deliveries (exact) and distinct IDs (HyperLogLog sketch), per micro-batch.
 
