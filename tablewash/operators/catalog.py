@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.operators.common import numbered
+
 FOLDER_TYPE = "application/vnd.google-apps.folder"
 
 # The five loadable types: csv, plain text and three spreadsheet formats.
@@ -271,6 +273,20 @@ def tree_counts(catalog: DataFrame) -> DataFrame:
     )
 
 
+def manifest_parts(catalog: DataFrame, size: int = 100, types: list[str] = LOADABLE_TYPES) -> DataFrame:
+    """The ids of all loadable files, cut in ascending order into manifests of ``size``: ``part, ids, files``.
+
+    Only the last part may be shorter.  If nothing qualifies, part 1 says ``ignore``.
+    """
+    ids = catalog.filter(F.col("mimeType").isin(types)).select("id").distinct()
+    placed = numbered(ids, "id").withColumn("part", F.ceil(F.col("place") / size))
+    parts = placed.groupBy("part").agg(
+        F.array_join(F.array_sort(F.collect_list("id")), ",").alias("ids"), F.count(F.lit(1)).alias("files"))
+    nothing = placed.agg(F.count(F.lit(1)).alias("files")).filter("files = 0").select(
+        F.lit(1).cast("bigint").alias("part"), F.lit("ignore").alias("ids"), "files")
+    return parts.unionByName(nothing)
+
+
 def staged_name(name: Column | str = "name", prefix: str = STAGED_PREFIX) -> Column:
     """The landing name of a file: ``<prefix>_<name>``."""
     n = F.col(name) if isinstance(name, str) else name

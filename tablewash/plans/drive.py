@@ -88,17 +88,22 @@ def incremental_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drive_files_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the bytes of every loadable listed file once, keyed by id.
 
-    Also writes the per-folder id manifest and the report of selected ids
-    without stored bytes next to the landing table.
+    Also writes the selected ids in manifests of bounded length, and those
+    without stored bytes, next to the landing table.
     """
     out = new_folder(spark, "drive_files_landing")
     catalog, blobs = _catalog(spark, data_dir), read_table(spark, data_dir, "file_blobs")
-    write_truncate(K.id_manifests(catalog), f"{out}/manifest")
+    write_truncate(K.manifest_parts(catalog), f"{out}/manifest")
     write_truncate(K.missing_bytes(catalog, blobs), f"{out}/missing_bytes")
     write_truncate(K.landing_rows(catalog, blobs), f"{out}/landing")
     return spark.read.parquet(f"{out}/landing")
 
 
+def landing_manifest_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of all loadable files in manifests of 100, for many landing tasks."""
+    return K.manifest_parts(_catalog(spark, data_dir))
+
+
 def file_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder: loadable files listed, landed (bytes stored) and missing their bytes."""
     return K.landing_report(_catalog(spark, data_dir), read_table(spark, data_dir, "file_blobs"))
@@ -188,6 +193,12 @@ def drive_price_sheets_load(spark: SparkSession, data_dir: str) -> DataFrame:
 _LOADABLE = "('text/csv', 'text/plain', 'application/vnd.ms-excel', 'application/vnd.openxmlformats-officedocument.spreadsheetml.sheet', 'application/vnd.ms-excel.sheet.binary.macroenabled.12')"
 _ENTRIES = "(SELECT DISTINCT id, name, mimeType, parents FROM drive_files)"
 
+LANDING_MANIFEST_PARTS_SQL = f"""
+WITH ids AS (SELECT id, (row_number() OVER (ORDER BY id) - 1) // 100 + 1 AS part
+             FROM (SELECT DISTINCT id FROM drive_files WHERE mimeType IN {_LOADABLE}))
+SELECT part, string_agg(id, ',' ORDER BY id) AS ids, count(*) AS files FROM ids GROUP BY part
+UNION ALL SELECT 1, 'ignore', 0 WHERE NOT EXISTS (SELECT 1 FROM ids)
+"""
 CATALOG_BY_PREFIX_SQL = f"SELECT id, name, mimeType FROM {_ENTRIES} WHERE starts_with(name, 'Copy of ')"
 CATALOG_ALLOWED_TYPES_SQL = f"SELECT id, name, mimeType FROM {_ENTRIES} WHERE mimeType IN {_LOADABLE}"
 CATALOG_FOLDERS_SQL = f"SELECT id, name, parents FROM {_ENTRIES} WHERE mimeType = 'application/vnd.google-apps.folder'"

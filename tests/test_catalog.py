@@ -158,3 +158,15 @@ def test_listing_leaves_nothing_out(spark, tmp_path):
     want = {str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*")}
     assert set(got) == want == {name for name, _ in fs.walk(str(tmp_path))}
     assert got["a b/_c/z%20.PDF"] == ("z%20.PDF", ["a b/_c"]) and got["empty"] == ("empty", ["root"])
+
+
+def test_manifest_parts(spark):
+    """Parts are full but for the last, in order, whatever the listing's order and repeats."""
+    from tablewash.operators.catalog import manifest_parts
+
+    ids = [f"id{i:03}" for i in range(25)]
+    rows = [(i, "text/csv") for i in reversed(ids)] + [(ids[0], "text/csv"), ("x", "image/png")]
+    files = spark.createDataFrame(rows, "id string, mimeType string").repartition(7)
+    got = [tuple(r) for r in manifest_parts(files, size=10).orderBy("part").collect()]
+    assert got == [(1, ",".join(ids[:10]), 10), (2, ",".join(ids[10:20]), 10), (3, ",".join(ids[20:]), 5)]
+    assert [tuple(r) for r in manifest_parts(files.filter("id = 'x'")).collect()] == [(1, "ignore", 0)]
