@@ -13,9 +13,9 @@ line breaks inside quotes).  Splitting and parsing run in the JVM; only
 unpacking is a vectorised Python helper, because Spark has no such function for
 binary columns.
 
-A file is handled by one task, as Spark's own readers do for compressed or
-multi-line CSV input; large uncompressed line files are better read with
-``spark.read.text``, which splits them.
+A file of a file table is handled by one task, as Spark's own readers do for
+compressed or multi-line CSV input.  :func:`read_text_lines` shares large text
+files among tasks.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tablewash.functions.delimited import split_csv, unquote_csv
+from tablewash.operators.common import keep_filters_above
+from tablewash.session import new_folder
 
 
 class NoFilesMatched(FileNotFoundError):
@@ -202,7 +205,8 @@ def unpacked(files: DataFrame, compression: Column | None = None) -> DataFrame:
     kind = F.when(stated == "auto", compression_of()).otherwise(stated)
     known = files.select("file_name", "content", F.coalesce(kind, F.lit("unknown")).alias("kind"))
     packed = F.col("kind").isin(list(_UNPACK)) & F.col("content").isNotNull()
-    opened = known.filter(packed).select("file_name", _unpack("kind", "content").alias("u")).select(
+    # Filters on the result would unpack every file once more below them.
+    opened = keep_filters_above(known.filter(packed).select("file_name", _unpack("kind", "content").alias("u"))).select(
         "file_name", "u.content", F.lit(True).alias("compressed"), "u.error")
     fine = F.col("kind").isin("none", *_UNPACK)
     return known.filter(~packed).select(
@@ -323,13 +327,40 @@ def with_uuid(df: DataFrame, column: str = "UUID") -> DataFrame:
     return df.withColumn(column, F.replace(F.expr("uuid()"), F.lit("-"), F.lit("")))
 
 
+def split_lines(texts: DataFrame) -> DataFrame:
+    """``file_name, line_no, value`` of Spark's text source, whose tasks each read a part of a large file.
+
+    Every part knows where in its file it starts, but not how many lines come
+    before.  A first scan counts the lines of each part; the second one numbers
+    them from there.  The counts are written to a small table, so that the join
+    is planned by their real size and the lines themselves aren't shuffled.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the row's number among all rows of its task
+    read = texts.select(F.col("_metadata.file_path").alias("url"), F.col("_metadata.file_block_start").alias("start"), row.alias("row"), "value")
+    earlier = Window.partitionBy("url").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = read.groupBy("url", "start").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).select(
+        "url", "start", F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    folder = new_folder(texts.sparkSession, "line-counts")
+    counts.write.parquet(folder)
+    known = texts.sparkSession.read.schema(counts.schema).parquet(folder)
+    changed = F.raise_error(F.concat(F.lit("changed while it was read: "), "url")).cast("long")
+    return read.join(known, ["url", "start"], "left").select(
+        "file_name", F.coalesce(F.col("row") + F.col("shift"), changed).alias("line_no"), "value")
+
+
 def read_text_lines(spark: SparkSession, pattern: str, skip_header: bool = True) -> DataFrame:
-    """Lines of the files matching ``pattern`` (gzip inflated), as a line table.
+    """Lines of the files matching ``pattern``, as a line table.
 
-    With ``skip_header`` the first line of each file and empty lines are
-    dropped, as the strict loads expect.
+    Several tasks share a large text file; a packed file is unpacked by one
+    task.  With ``skip_header`` the first line of each file and empty lines are
+    dropped, as the strict loads expect.  Fails when nothing matches, and on
+    damaged files and unknown endings.
     """
-    table = lines(decompressed(binary_files(spark, pattern)))
+    ending = F.lower(F.substring_index(F.col("_metadata.file_path"), ".", -1))
+    plain = ending.isin([e[1:] for e in _TEXT_ENDINGS if e]) | F.contains(ending, F.lit("/"))  # a cheap test, as it runs for every line
+    packed = spark.read.format("binaryFile").load(pattern).filter(~plain).select(F.col("path").alias("file_name"), "content")
+    table = split_lines(spark.read.text(pattern).filter(plain)).unionByName(lines(decompressed(packed)))
     if skip_header:
         table = table.filter((F.col("line_no") > 1) & (F.col("value") != ""))
     return table

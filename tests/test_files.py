@@ -101,3 +101,33 @@ def test_read_text_lines_skips_each_header(spark, scratch):
             fh.write(body)
     got = sorted(r.value for r in FS.read_text_lines(spark, root + "/*.csv").collect())
     assert got == ["1,a", "2,b", "3,c"]
+
+
+def test_tasks_share_a_text_file(spark, scratch):
+    import os
+
+    root = scratch.split(":", 1)[-1]
+    os.makedirs(root)
+    # Made up for the test: line ends of every kind, empty lines, lines equal to the header, a line longer than a part.
+    ends = ["\n", "\r\n", "\n\n"]
+    bodies = {"large.csv": "".join(f"{'h' if i % 50 == 0 else 'é' * (i % 23)}{ends[i % 3]}" for i in range(3000)) + "x" * 9000 + "\nlast",
+              "small.txt": "h\n1\n", "one+ 100%.txt": "h", "nothing.csv": "", "blank.csv": "\nh\n2"}
+    for name, body in bodies.items():
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(body.encode())
+    with gzip.open(os.path.join(root, "packed.csv.gz"), "wb") as fh:
+        fh.write(b"h\n3\n")
+    expected = {(n, i, v) for n, b in (bodies | {"packed.csv.gz": "h\n3\n"}).items()
+                for i, v in enumerate(b.replace("\r\n", "\n").removesuffix("\n").split("\n") if b else [], 1)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(root + "/large.csv").rdd.getNumPartitions() > 8
+        for skip in (False, True):
+            rows = FS.read_text_lines(spark, root + "/*", skip_header=skip).collect()
+            got = [(os.path.basename(r.file_name), r.line_no, r.value) for r in rows]
+            assert sorted(got) == sorted(x for x in expected if not skip or (x[1] > 1 and x[2]))
+        only = FS.read_text_lines(spark, root + "/large.csv")
+        plan = only._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
