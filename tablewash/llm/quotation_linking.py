@@ -52,12 +52,12 @@ def normalised(words: Column) -> Column:
 
 
 def _units(parsed: DataFrame) -> DataFrame:
-    """What is looked for and found: each passage as a whole and each of its lines, as ``id, nth, level, words, weight``."""
-    parts = parsed.select("id", F.posexplode("parts").alias("nth", "part"))
+    """What is looked for and found: each passage as a whole and each of its lines, as ``id, range, nth, level, words, weight``."""
+    parts = parsed.select("id", "range", F.posexplode("parts").alias("nth", "part"))
     pieces = F.array_distinct(F.concat(F.array("part.words"), F.split("part.words", "\n")))
-    words = parts.select("id", "nth", F.col("part.level").alias("level"), F.explode(pieces).alias("piece")).withColumn(
+    words = parts.select("id", "range", "nth", F.col("part.level").alias("level"), F.explode(pieces).alias("piece")).withColumn(
         "piece", normalised(F.col("piece")))
-    return words.select("id", "nth", "level", F.sha2("piece", 256).alias("words"), F.length("piece").alias("weight"))
+    return words.select("id", "range", "nth", "level", F.sha2("piece", 256).alias("words"), F.length("piece").alias("weight"))
 
 
 def _sources(linked: DataFrame, units: DataFrame) -> DataFrame:
@@ -74,18 +74,16 @@ def _sources(linked: DataFrame, units: DataFrame) -> DataFrame:
         most.select("id", "level", F.col("most.source").alias("source")))
 
 
-def _ranks(rows: DataFrame, group: str, order: str, width: int) -> DataFrame:
+def _ranks(rows: DataFrame, group: str, order: str) -> DataFrame:
     """Adds ``position``: the row's number in its group by ``order``, from 0.
 
-    Groups are counted in ranges of ``width`` order values, so a huge group is
-    numbered by many tasks.
+    Groups are counted range by range, so a huge group is numbered by many tasks.
     """
-    ranged = rows.withColumn("range", F.floor(F.col(order) / width))
     earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    before = ranged.groupBy(group, "range").agg(F.count(F.lit(1)).alias("n")).withColumn(
+    before = rows.groupBy(group, "range").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
     inside = Window.partitionBy(group, "range").orderBy(order)
-    return ranged.withColumn("nth", F.row_number().over(inside) - 1).join(before, [group, "range"]).withColumn(
+    return rows.withColumn("nth", F.row_number().over(inside) - 1).join(before, [group, "range"]).withColumn(
         "position", F.col("before") + F.col("nth")).drop("range", "nth", "before")
 
 
@@ -102,20 +100,18 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     and ``n_linked`` count quoted passages and those found.  Messages without text, or that
     quote nobody, start their own conversation.  Rows without an identifier are
     left out, and of rows with the same identifier one counts (the one whose
-    text is largest).
+    text is largest).  An empty table gives an empty result, and other columns
+    are ignored.
     """
     texts = messages.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max(F.col(text_col).cast("string")).alias("text"))
-    parsed = staged(texts.select("id", passages(F.col("text")).alias("parts")), "messages")
-    low, high, n = parsed.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
-    if not n:
-        width = 1
-    else:
-        width = max(1, (high - low) * range_rows // n)
+    # Ranges hold up to so many messages that follow each other, however their identifiers are spread.
+    parsed = staged(texts.orderBy("id").select(
+        "id", F.floor(F.monotonically_increasing_id() / range_rows).alias("range"), passages(F.col("text")).alias("parts")), "messages")
     units = _units(parsed)
 
     # The latest earlier message that wrote a passage: within a range of identifiers by a window,
     # across ranges by the latest writer of each range.
-    seen = units.withColumn("range", F.floor(F.col("id") / width)).withColumn("writer", F.when(F.col("level") == 0, F.col("id")))
+    seen = units.withColumn("writer", F.when(F.col("level") == 0, F.col("id")))
     up_to = Window.partitionBy("words", "range").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("words").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = seen.groupBy("words", "range").agg(F.max("writer").alias("writer")).withColumn(
@@ -130,8 +126,8 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     replies = counts.join(sources.filter("level = 1").select("id", F.col("source").alias("parent_id")), "id", "left")
     groups = connected_components(sources.select("id", "source").distinct(), "id", "source")
     own = F.array_join(F.transform(F.filter("parts", lambda x: x.level == 0), lambda x: x.words), "\n")
-    whole = parsed.select("id", own.alias("own_text")).join(replies, "id", "left").join(
+    whole = parsed.select("id", "range", own.alias("own_text")).join(replies, "id", "left").join(
         groups.withColumnRenamed("node", "id"), "id", "left").withColumn("conversation_id", F.coalesce("component", "id"))
-    return _ranks(whole, "conversation_id", "id", width).select(
+    return _ranks(whole, "conversation_id", "id").select(
         F.col("id").alias(id_col), "conversation_id", "position", "parent_id", "own_text",
         F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), F.coalesce("n_linked", F.lit(0)).alias("n_linked"))
