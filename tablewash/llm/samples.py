document_toxicity: shuffle only the texts drawn for learning

Symptom: Scoring documents shuffled more than it read: 592 MB written and 592 MB read on 0.51 GB of input.
Evidence: 451 MB of it were the texts of 205,175 documents, shuffled for the join with their labels; only 4,103 of them were then kept to learn from.
Fix: The sample is drawn by identifiers and labels alone. Hashes of its identifiers, bounded by the sample's size and not by the table's, are broadcast and pick the texts before that join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 386 -> 359 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.24 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 72 -> 69 MB; at 6 GB of input CPU 1170 -> 990 s, shuffle 0.12 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.18 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 72 -> 68 MB; with hot keys, at 0.6 GB of input CPU 236 -> 262 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 69 -> 70 MB.

@@ -18,3 +18,14 @@ def per_label(rows: DataFrame, label: str, id_col: str, most: int) -> DataFrame:
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()  # one row per label
     shares = F.create_map(*[F.lit(x) for r in counts for x in (r[0], most / r["n"])]) if counts else F.create_map()
     return rows.filter(uniform(id_col) < F.element_at(shares, F.col(label))) if counts else rows
+
+
+def keys_first(sample: DataFrame, id_col: str) -> DataFrame:
+    """The same rows, found by their identifiers before texts are joined.
+
+    ``sample`` must be bounded in size: a hash of each identifier goes to every
+    task.  A join that gave the sample its labels then shuffles the texts drawn,
+    not those of the whole table.  Null identifiers have a hash, too.
+    """
+    drawn = F.broadcast(sample.select(F.xxhash64(id_col).alias("drawn")).distinct())
+    return sample.join(drawn, F.xxhash64(id_col) == F.col("drawn"), "left_semi")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.llm.samples import fold, per_label
+from tablewash.llm.samples import fold, keys_first, per_label
 from tablewash.llm.staging import staged
 from tablewash.llm.wordarrays import in_slices, span_hashes, split_words
 from tablewash.session import read_table
@@ -242,7 +242,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     input row.  Null and empty texts have no clauses and score low.
     """
     known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = staged(per_label(known.dropna(subset=["toxic"]), "toxic", "id", per_class), "labelled")
+    sample = staged(keys_first(per_label(known.dropna(subset=["toxic"]), "toxic", "id", per_class), "id"), "labelled")
     lexicon = learn_insults(sample)
     truth = sample.select("id", "toxic").distinct()
     seen = count_clauses(sample.dropDuplicates(["id"]), lexicon).join(truth, "id").orderBy("id").select(*KINDS, "toxic").collect()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.llm import (exact_dedup, language_id, mixing, near_dedup, neighbour_search, piece_sampling, quotation_linking,
-                           sharding, substring_dedup, toxicity)
+                           samples, sharding, substring_dedup, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, id string, text_sha256 string"  # the last two clash with results
@@ -169,6 +169,21 @@ def test_toxicity_without_labels(spark):
     assert {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(rows, labelled).collect()} == {1: 1, 2: 0, 3: 0, 4: 0}
 
 
+def test_sampled_texts_are_picked_before_the_join_with_labels(spark):
+    texts = spark.createDataFrame([(i % 400, f"text {i}") for i in range(500)] + [(None, "no id"), (7, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3 % 2) for i in range(400)] + [(7, 0)], "doc_id long, toxic int")
+    sample = samples.per_label(texts.join(labels, "doc_id"), "toxic", "doc_id", 40)
+    found = samples.keys_first(sample, "doc_id")
+    assert 0 < found.count() < 200 and Counter(found.collect()) == Counter(sample.collect())
+    joins = re.findall(r"Join (\w+)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert joins[:2] == ["Inner", "LeftSemi"]  # from the top: the labels are joined to texts already picked
+
+
+def test_sampled_rows_without_identifiers_stay(spark):
+    rows = spark.createDataFrame([(None, "a"), (None, "a"), (1, "b"), (1, None)], "id long, text string")
+    assert Counter(samples.keys_first(rows, "id").collect()) == Counter(rows.collect())
+
+
 def test_languages_on_unseen_texts(spark):
     draw = random.Random(1)
     kinds = {"aa": ["bala", "kala", "mala", "sala"], "oo": ["tyro", "pyro", "gyro", "syro"]}
