@@ -173,6 +173,25 @@ def _count_clauses(lexicon: Lexicon):
     return run
 
 
+def count_terms(sample: DataFrame) -> DataFrame:
+    """How often words and word beginnings (``term``) count in toxic (``bad``) and in harmless texts (``good``).
+
+    A word counts once for every different word that it follows, a beginning
+    (``abcd*``) once for every different word that starts with it.  Beginnings are
+    taken from the counted words, which are far fewer than the pairs of words.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
+    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("after"))
+    placed = sample.select("toxic", F.explode(pairs).alias("p")).select("toxic", "p.word", "p.after")
+    used = placed.dropna(subset=["word"]).groupBy("toxic", "word").agg(F.count_distinct("after").alias("n"))
+    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in (4, 5, 6)]
+    seen = F.array(F.struct(F.col("word").alias("term"), F.col("n")),
+                   *[F.struct(stem.alias("term"), F.lit(1).cast("long").alias("n")) for stem in stems])
+    terms = used.select("toxic", F.explode(seen).alias("s")).select("toxic", "s.term", "s.n").dropna(subset=["term"])
+    return terms.groupBy("term").agg(
+        F.sum(F.col("toxic") * F.col("n")).alias("bad"), F.sum((1 - F.col("toxic")) * F.col("n")).alias("good"))
+
+
 def learn_insults(sample: DataFrame, evidence: float = 28.0) -> Lexicon:
     """Words and word beginnings that mark toxic texts in ``sample`` (``id, text, toxic``).
 
@@ -183,17 +202,8 @@ def learn_insults(sample: DataFrame, evidence: float = 28.0) -> Lexicon:
     frequent in toxic texts.  The terms reach the driver; their number is bounded
     by the size of the sample.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
-    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("after"))
-    placed = sample.select("toxic", F.explode(pairs).alias("p")).select("toxic", "p.word", "p.after")
-    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in (4, 5, 6)]
-    seen = F.array(F.struct(F.col("word").alias("term"), F.col("after").alias("near")),
-                   *[F.struct(stem.alias("term"), F.col("word").alias("near")) for stem in stems])
-    terms = placed.dropna(subset=["word"]).distinct().select("toxic", F.explode(seen).alias("s")).select(
-        "toxic", "s.term", "s.near").dropna(subset=["term"]).distinct()
     general = {w: s for s, text in WORDS.items() for w in text.split()}
-    found = staged(terms.groupBy("term").agg(
-        F.sum(F.col("toxic").cast("long")).alias("bad"), F.sum((1 - F.col("toxic")).cast("long")).alias("good")), "terms")
+    found = staged(count_terms(sample), "terms")
     bad, good = found.agg(F.sum("bad"), F.sum("good")).first()
     if not bad or not good:
         return Lexicon(general, [])

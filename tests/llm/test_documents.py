@@ -184,6 +184,23 @@ def test_sampled_rows_without_identifiers_stay(spark):
     assert Counter(samples.keys_first(rows, "id").collect()) == Counter(rows.collect())
 
 
+def test_terms_count_by_different_neighbours(spark):
+    draw = random.Random(8)
+    words = ["a", "Abcd", "abcde", "abcdef", "abcdefgh", "école", "ÉCOLES", "x9y"]
+    rows = [(" ".join(draw.choices(words, k=draw.choice([1, 2, 9]))), i % 2) for i in range(40)]
+    rows += [*rows[:5], (None, 1), ("", 0), ("12 !", 1), ("only-harmless", 0)]
+    seen = set()
+    for text, toxic in rows:
+        found = re.findall(r"[^\W\d_]+", (text or "").lower())
+        for word, after in zip(found, ["", *found]):
+            seen |= {(word, after, toxic)} | {(word[:n] + "*", word, toxic) for n in (4, 5, 6) if len(word) > n}
+    bad, good = (Counter(term for term, _, toxic in seen if toxic == t) for t in (1, 0))
+    terms = toxicity.count_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {tuple(r) for r in terms.collect()} == {(t, bad[t], good[t]) for t in bad | good}
+    shuffled = re.findall(r"hashpartitioning\((.*?)\)", terms._jdf.queryExecution().executedPlan().toString())
+    assert shuffled and not any("term" in keys and "toxic" in keys for keys in shuffled)  # beginnings travel as counts only
+
+
 def test_languages_on_unseen_texts(spark):
     draw = random.Random(1)
     kinds = {"aa": ["bala", "kala", "mala", "sala"], "oo": ["tyro", "pyro", "gyro", "syro"]}
